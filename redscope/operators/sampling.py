@@ -217,3 +217,19 @@ def negative_cap(matched: int, normals: int, ratio: int, maximum: int) -> tuple[
     selected = min(normals, ratio_cap, maximum)
     binding = "normals" if selected == normals else ("ratio" if selected == ratio_cap else "max")
     return selected, binding
+
+
+def stratified_assign(df: DataFrame, cols: list[str], class_col: str, priority: list[str],
+                      fraction: float, seed: int) -> DataFrame:
+    """Tag every row of ``df`` 'train' or 'test' for a seeded stratified holdout.
+
+    Per class, test gets exactly its largest-remainder quota of ceil(n x
+    fraction) rows: the quota smallest occurrence uniforms, so the split is
+    identical under any partitioning or row order and repeated rows are
+    separate rows.  Returns ``cols`` plus ``split``.
+    """
+    occ = _materialise_small(occurrences(df.select(*cols), cols, seed))
+    counts = df.groupBy(F.col(class_col)).agg(F.count(F.lit(1)).alias("rows"))
+    quotas = largest_remainder_quotas(counts, class_col, fraction, priority)
+    marked = first_k_per_group(occ, class_col, quotas.select(class_col, "quota"))
+    return marked.select(*cols, F.when(F.col("_selected"), F.lit("test")).otherwise(F.lit("train")).alias("split"))

@@ -511,17 +511,8 @@ FROM r
 
 
 def stratified_split(sample: DataFrame, fraction: float = config.TEST_FRACTION, seed: int = config.SEED) -> DataFrame:
-    """Tag every labelled row 'train' or 'test'; per class exactly its quota goes to test.
-
-    Within a class the test rows are the quota smallest seeded occurrence
-    uniforms, so the split is identical under any partitioning or row order.
-    """
-    cols = [c for c in AUTH_SAMPLE_COLUMNS]
-    occ = sampling.occurrences(sample.select(*cols), cols, seed)
-    occ = sampling._materialise_small(occ)
-    quotas = _quotas(sample, fraction)
-    marked = sampling.first_k_per_group(occ, "redteam", quotas.select("redteam", "quota"))
-    return marked.select(*cols, F.when(F.col("_selected"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    """Tag every labelled sample row 'train' or 'test'; per class exactly its quota goes to test."""
+    return sampling.stratified_assign(sample, list(AUTH_SAMPLE_COLUMNS), "redteam", CLASSES, fraction, seed)
 
 
 def stratified_split_assignment(spark: SparkSession, data_dir: str, fraction: float = config.TEST_FRACTION,

@@ -35,18 +35,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    Raises when it is unset: writing scratch tables to a machine-local folder
-    would break on a cluster, so the folder must be configured.
+    ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    context) is used when present.  Only when neither is set does the job set
+    one itself, below the session's warehouse folder, which a cluster keeps on
+    shared storage.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/redscope-checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from redscope import config
 from redscope.functions.features import auth_feature_columns, day_index
 from redscope.operators import labeling, quality, sampling
+from redscope.plans.sql_fragments import LABELLED_CTE
 from redscope.schemas import AUTH_COLUMNS
 from redscope.sources import sinks, tables
 
@@ -55,6 +56,14 @@ def ingest_auth_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return events.select(*AUTH_COLUMNS, "event_time", F.col("day").cast("bigint"))
 
 
+INGEST_AUTH_LOG_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT {", ".join(AUTH_COLUMNS)}, event_time,
+       CAST((event_time - (((event_time % 86400) + 86400) % 86400)) // 86400 AS BIGINT) AS day
+FROM accepted
+"""
+
+
 def prepare_sample(raw: DataFrame, keys_raw: DataFrame, output_dir: str, negative_ratio: int = config.NEGATIVE_RATIO,
                    max_negatives: int = config.MAX_NEGATIVES, seed: int = config.SEED,
                    inputs: tuple = ()) -> DataFrame:

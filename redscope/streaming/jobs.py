@@ -33,14 +33,45 @@ from redscope.functions.features import auth_feature_columns, hour_start
 from redscope.functions.hashing import content_key, seeded_uniform
 from redscope.functions.missing import integer_time
 from redscope.functions.scorecard import load_scorecard
-from redscope.functions.tiers import recommendation
+from redscope.functions.tiers import ESCALATE, INVESTIGATE, LOWER_PRIORITY, recommendation
 from redscope.operators import labeling, quality, sampling
+from redscope.plans.sql_fragments import LABELLED_CTE, alert_score_sql, auth_score_sql
 from redscope.schemas import ALERT, AUTH_COLUMNS, AUTH_RAW
 from redscope.sources import sinks, tables
 
 FEATURE_OUTPUT = ["time", "authentication_type", "logon_type", "orientation", "success", "hour_of_day",
                   "machine_account", "same_computer"]
 
+_FEATURES_SQL = ("time, authentication_type, logon_type, orientation, success, CAST(hour_of_day AS BIGINT) AS hour_of_day, "
+                 "machine_account, same_computer")
+
+# Final results of the streams equal these batch statements over the whole tables.
+STREAM_SCORE_AUTH_LOG_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT {_FEATURES_SQL}, {auth_score_sql('l')} AS redteam_score FROM labelled l
+"""
+
+STREAM_LABEL_AUTH_LOG_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT {_FEATURES_SQL}, CASE WHEN is_redteam THEN 'redteam' ELSE 'normal' END AS redteam FROM labelled
+"""
+
+STREAM_PREPARE_COUNTERS_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT CAST(count(*) AS BIGINT) AS auth_events_scanned,
+       CAST((SELECT count(*) FROM auth_log) - count(*) AS BIGINT) AS rows_rejected,
+       CAST(count(*) FILTER (WHERE is_redteam) AS BIGINT) AS redteam_events_matched,
+       CAST(count(*) FILTER (WHERE NOT is_redteam) AS BIGINT) AS normal_events_seen
+FROM labelled
+"""
+
+STREAM_TRIAGE_ALERTS_SQL = f"""
+SELECT alert_id, created_at, p AS actionable_probability,
+       CASE WHEN p >= 0.8 THEN '{ESCALATE}' WHEN p >= 0.5 THEN '{INVESTIGATE}' ELSE '{LOWER_PRIORITY}' END
+         AS triage_recommendation
+FROM (SELECT alert_id, created_at, {alert_score_sql('s')} AS p FROM alert_queue s)
+"""
+
 
 # ---------------------------------------------------------------------------
 # Sources and drivers

@@ -168,7 +168,7 @@ def resolve_threshold(spark: SparkSession, threshold=None, artifact_path: str |
     if threshold is not None and artifact_path is not None:
         raise ValueError("give either a threshold or a threshold artifact, not both")
     if artifact_path is not None:
-        row = spark.read.json(artifact_path).select("selected_threshold").collect()
+        row = spark.read.schema("selected_threshold double").json(artifact_path).collect()
         if not row or row[0]["selected_threshold"] is None:
             raise ValueError("threshold artifact has no selected threshold")
         threshold = row[0]["selected_threshold"]

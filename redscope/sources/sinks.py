@@ -43,5 +43,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_document(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a one-row record as a JSON document (one file)."""
-    df.coalesce(1).write.mode(mode).json(path)
+    """Write a one-row record as a JSON document (one file); null fields are written as null."""
+    df.coalesce(1).write.mode(mode).option("ignoreNullFields", "false").json(path)

@@ -31,6 +31,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 # there are at most this many; beyond it the cells are range-bucketed first.
 SINGLE_WINDOW_CELL_LIMIT = 200_000
 
+# Hash buckets of the streaming copy-count state (see streaming.jobs).
+STREAM_STATE_BUCKETS = 1024
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

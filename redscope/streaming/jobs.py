@@ -9,7 +9,8 @@ committed micro-batch and never loses or doubles an event:
   (a replayed batch overwrites its own partition), and the state is their
   sum, so late or out-of-order rows still count in the right group;
 * the bounded uniform sample keeps, per distinct row content, how many copies
-  have arrived (Spark-managed keyed state), so every occurrence gets the same
+  have arrived (Spark-managed keyed state, grouped into hash buckets so the
+  Python state function runs per bucket), so every occurrence gets the same
   seeded uniform as in the batch draw; the k smallest are merged per
   micro-batch into a state table versioned by batch id.
 
@@ -291,62 +292,123 @@ def stream_alert_volume_hourly(spark: SparkSession, data_dir: str, threshold: fl
 
 _COUNT_OUTPUT = ", ".join(f"{c} string" for c in AUTH_COLUMNS) + ", _h1 bigint, _h2 bigint, _start bigint, _m bigint"
 
+# Keyed state of the copy counter: per hash bucket, the sorted 128-bit content
+# keys seen so far (16 bytes each) and their copy counts (little-endian int64).
+_COUNT_STATE = "keys binary, seen binary"
+
 
 def _copy_counter(columns: list[str]):
-    """Keyed-state function: copies of one row content seen so far; emits this batch's index range.
+    """Keyed-state function over one hash bucket of row contents.
+
+    The state holds, for every content of the bucket seen in earlier
+    micro-batches, how many copies arrived.  For each content in this batch it
+    emits one row with the content, its key, the first new occurrence index
+    (``_start``) and the number of new copies (``_m``), and adds the new
+    copies to the state.  The work on a bucket is vectorised numpy over the
+    16-byte keys, so the Python cost is per bucket, not per row.
 
     Built as a closure so executors receive it by value and need no import of
     this package.
     """
+    import numpy as np
 
     def count(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        first = None
-        arrived = 0
-        for chunk in chunks:
-            if first is None and len(chunk):
-                first = chunk.iloc[0]
-            arrived += len(chunk)
-        if arrived:
-            state.update((seen + arrived,))
-            row = {c: [first[c]] for c in columns}
-            row.update(_h1=[int(key[0])], _h2=[int(key[1])], _start=[int(seen)], _m=[int(arrived)])
-            yield pd.DataFrame(row)
+        parts = [c for c in chunks if len(c)]
+        if not parts:
+            return
+        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        pairs = np.empty((len(batch), 2), dtype="<i8")
+        pairs[:, 0] = batch["_h1"].to_numpy()
+        pairs[:, 1] = batch["_h2"].to_numpy()
+        keys, first, arrived = np.unique(pairs.view("V16").ravel(), return_index=True, return_counts=True)
+        if state.exists:
+            known_keys = np.frombuffer(state.get[0], "V16")
+            known_seen = np.frombuffer(state.get[1], "<i8")
+        else:
+            known_keys = np.empty(0, "V16")
+            known_seen = np.empty(0, "<i8")
+        pos = np.searchsorted(known_keys, keys)
+        found = pos < len(known_keys)
+        found[found] = known_keys[pos[found]] == keys[found]
+        start = np.zeros(len(keys), dtype="<i8")
+        start[found] = known_seen[pos[found]]
+        merged_keys = np.concatenate([known_keys, keys])
+        merged_seen = np.concatenate([known_seen, start + arrived])
+        # A key present in both keeps its new total (the later entry).
+        order = np.argsort(merged_keys, kind="stable")
+        merged_keys, merged_seen = merged_keys[order], merged_seen[order]
+        last = np.ones(len(merged_keys), dtype=bool)
+        last[:-1] = merged_keys[1:] != merged_keys[:-1]
+        state.update((merged_keys[last].tobytes(), merged_seen[last].tobytes()))
+        out = batch.iloc[first][columns].reset_index(drop=True)
+        out["_h1"] = pairs[first, 0]
+        out["_h2"] = pairs[first, 1]
+        out["_start"] = start
+        out["_m"] = arrived.astype("int64")
+        yield out
 
     return count
 
 
 def _expand_range(df: DataFrame) -> DataFrame:
-    """Occurrence rows for index ranges [_start, _start + _m), chunked so a hot content spreads over tasks."""
+    """Occurrence rows for index ranges [_start, _start + _m).
+
+    Ranges up to one chunk expand in place; a hot content is first cut into
+    chunks that are spread over tasks, so no task expands the whole range.
+    """
     chunk = sampling.EXPAND_CHUNK
-    with_chunks = df.withColumn(
-        "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_m") / F.lit(chunk)) - 1)))
-    spread = with_chunks.repartition("_h1", "_c")
-    return spread.withColumn(
+    small = df.filter(F.col("_m") <= chunk).withColumn(
+        "_occ", F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_m") - 1)))
+    spread = (
+        df.filter(F.col("_m") > chunk)
+        .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_m") / F.lit(chunk)) - 1)))
+        .repartition("_h1", "_c")
+    )
+    big = spread.withColumn(
         "_occ",
         F.explode(F.sequence(F.col("_start") + F.col("_c") * chunk,
                              F.col("_start") + F.least(F.col("_m"), (F.col("_c") + 1) * chunk) - 1)),
-    ).drop("_c", "_start", "_m")
+    ).drop("_c")
+    return small.unionByName(big).drop("_start", "_m")
 
 
 def start_negative_sample(raw_stream: DataFrame, keys_raw: DataFrame, out: str, k: int, seed: int,
-                          available_now: bool = True) -> list:
+                          available_now: bool = True, state_buckets: int = config.STREAM_STATE_BUCKETS) -> list:
+    """Start the bounded-sample query.
+
+    Copy counts are keyed by ``state_buckets`` hash buckets of the content
+    key.  More buckets keep each bucket's state small (a micro-batch rewrites
+    the state of every bucket it touches); fewer buckets amortise the Python
+    call over more contents.  About one bucket per ten thousand distinct
+    normal events of the whole log balances the two.
+    """
     events = quality.accepted_auth(raw_stream).select(*AUTH_COLUMNS)
     normals = labeling.non_matching_events(events, keys_raw)
     keyed = normals.select(*AUTH_COLUMNS, *content_key(AUTH_COLUMNS))
-    ranges = keyed.groupBy("_h1", "_h2").applyInPandasWithState(
-        _copy_counter(list(AUTH_COLUMNS)), _COUNT_OUTPUT, "seen long", "append", GroupStateTimeout.NoTimeout)
+    bucketed = keyed.withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(int(state_buckets))))
+    ranges = bucketed.groupBy("_bucket").applyInPandasWithState(
+        _copy_counter(list(AUTH_COLUMNS)), _COUNT_OUTPUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
     state_dir = f"{out}/sample"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        occ = _expand_range(batch).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
-        cols = AUTH_COLUMNS + ["_h1", "_h2", "_occ", "_u"]
-        previous = _latest_sample(spark, state_dir, before=batch_id)
-        pool = occ.select(*cols) if previous is None else occ.select(*cols).unionByName(previous.select(*cols))
-        pool = sampling._materialise_small(pool)
-        kept = sampling.bottom_k(pool, k, pool.count())
-        kept.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        # The range rows are reused by two actions; keeping them avoids running the state function twice.
+        ranges = batch.persist()
+        try:
+            arrived = ranges.agg(F.sum("_m")).first()[0] or 0
+            occ = _expand_range(ranges).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+            cols = AUTH_COLUMNS + ["_h1", "_h2", "_occ", "_u"]
+            previous = _latest_sample(spark, state_dir, before=batch_id)
+            pool = occ.select(*cols)
+            held = 0
+            if previous is not None:
+                pool = pool.unionByName(previous.select(*cols))
+                held = previous.count()
+            # bottom_k keeps only rows under a cut-off before it materialises anything.
+            kept = sampling.bottom_k(pool, k, arrived + held)
+            kept.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        finally:
+            ranges.unpersist()
 
     return [_batch_sink(ranges, merge, f"{out}/_checkpoints/sample", available_now)]
 
@@ -375,9 +437,10 @@ def negative_sample_state(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_negative_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                           k: int = config.MAX_NEGATIVES, seed: int = config.SEED) -> DataFrame:
+                           k: int = config.MAX_NEGATIVES, seed: int = config.SEED,
+                           state_buckets: int = config.STREAM_STATE_BUCKETS) -> DataFrame:
     """A bounded uniform sample of normal events maintained across micro-batches (final state)."""
     out = output_dir or config.fresh_work_dir(spark, "stream-sample")
     run_available(start_negative_sample(auth_stream(spark, data_dir), tables.redteam_keys(spark, data_dir), out,
-                                        k, seed))
+                                        k, seed, state_buckets=state_buckets))
     return negative_sample_state(spark, out)

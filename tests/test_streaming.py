@@ -116,3 +116,32 @@ def test_alert_streams_equal_batch(spark, small_dir):
     assert triaged.select("alert_id").distinct().count() == triaged.count()
     hourly = jobs.stream_alert_volume_hourly(spark, small_dir)
     assert _sorted(hourly) == _sorted(log_jobs.alert_volume_hourly_at_threshold(spark, small_dir))
+
+
+def test_stream_sample_counts_copies_that_arrive_in_different_batches(spark, small_dir, scratch):
+    import glob
+    import os
+    import shutil
+
+    staged = _split_log(spark, small_dir, scratch, 2)
+    landing = f"{scratch}/landing-repeat"
+    os.makedirs(landing)
+    # The first part arrives twice, so every one of its rows has copies in two micro-batches.
+    for name, part in (("0", 0), ("1", 1), ("2", 0)):
+        _land(spark, staged[part], landing, name)
+    combined = f"{scratch}/combined"
+    os.makedirs(f"{combined}/auth_log.parquet")
+    for path in glob.glob(f"{landing}/*.parquet"):
+        shutil.copy(path, f"{combined}/auth_log.parquet/")
+    key_src = tables.table_path(small_dir, tables.REDTEAM_KEYS)
+    copy = shutil.copytree if os.path.isdir(key_src) else shutil.copy
+    copy(key_src, tables.table_path(combined, tables.REDTEAM_KEYS))
+    keys = tables.redteam_keys(spark, small_dir)
+    batch = log_jobs.uniform_negative_sample(spark, combined, k=250, seed=7)
+    batch = batch.withColumn("event_time", F.trim("time").try_cast("bigint")).select("time", *auth_feature_columns())
+    out = f"{scratch}/sample-repeat"
+    jobs.run_available(jobs.start_negative_sample(jobs.auth_stream(spark, landing, "auth_log-*.parquet", 1), keys,
+                                                  out, k=250, seed=7, state_buckets=5))
+    streamed = jobs.negative_sample_state(spark, out)
+    assert streamed.count() == 250
+    assert _sorted(streamed) == _sorted(batch)

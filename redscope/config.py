@@ -26,6 +26,9 @@ TEST_FRACTION = 0.25
 # A key list or lookup table is broadcast only when a bounded count proves it
 # holds at most this many rows; beyond it the join is a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
+# A broadcast key list must also hold at most this many bytes of text, since
+# account names can be hundreds of characters long.
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 # Exact ranking metrics run one ordered window over distinct-score cells when
 # there are at most this many; beyond it the cells are range-bucketed first.

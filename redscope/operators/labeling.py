@@ -6,8 +6,9 @@ destination_computer).  Keys are de-duplicated first, so a key listed twice
 never doubles an event, while an event logged twice yields two red-team rows.
 
 Join strategy.  The key list grows with the log (a fraction of a percent of
-its rows), so it is broadcast only after a bounded count proves it small
-(``BROADCAST_ROW_LIMIT``); then the match is a map-only broadcast hash join
+its rows), so it is broadcast only after a bounded count proves it small in
+rows and in bytes of key text (``BROADCAST_ROW_LIMIT``,
+``BROADCAST_BYTE_LIMIT``); then the match is a map-only broadcast hash join
 with no shuffle of the log.  Beyond the bound it becomes a shuffle join, and
 aggregating callers first collapse events to (key, features) counts so the
 shuffle moves pre-aggregated rows; adaptive execution splits any skewed
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redscope.config import BROADCAST_ROW_LIMIT
+from redscope.config import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 from redscope.operators.quality import accepted_keys
 from redscope.schemas import AUTH_KEY_COLUMNS, REDTEAM_COLUMNS
 
@@ -43,10 +44,23 @@ def _key_condition(events: DataFrame, keys: DataFrame) -> Column:
     return cond
 
 
-def key_table(keys_raw: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def text_fits_in(df: DataFrame, row_limit: int, byte_limit: int) -> bool:
+    """True when ``df`` provably holds at most ``row_limit`` rows and ``byte_limit`` bytes of text.
+
+    Reads at most ``row_limit + 1`` rows; the byte count is the UTF-8 length of
+    every column cast to text, so long account names count at their real size.
+    """
+    head = df.limit(row_limit + 1)
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    r = head.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).collect()[0]
+    return int(r["n"]) <= row_limit and int(r["b"] or 0) <= byte_limit
+
+
+def key_table(keys_raw: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT,
+              byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
     """Distinct complete keys with renamed columns, and whether they may be broadcast."""
     keys = _renamed_keys(accepted_keys(keys_raw))
-    small = fits_in(keys_raw, broadcast_limit) or fits_in(keys, broadcast_limit)
+    small = text_fits_in(keys_raw, broadcast_limit, byte_limit) or text_fits_in(keys, broadcast_limit, byte_limit)
     return keys, small
 
 

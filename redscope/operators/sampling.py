@@ -8,6 +8,10 @@ no hot spot), and each group is expanded back into indexed occurrences
 index)``, so the draw is a function of the data alone: the same rows come out
 for any partition count, file split or row order.
 
+A fixed-size sample of a large table shuffles only the 128-bit content keys
+to count copies, and joins the few selected keys back to fetch their rows
+(``sample_rows``).
+
 Selections of the ``k`` smallest uniforms never sort the whole table:
 
 * small ``k`` (a sample): a threshold that keeps about ``k`` occurrences is
@@ -25,7 +29,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redscope.config import ensure_checkpoint_dir
+from redscope.config import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
 from redscope.functions.hashing import content_key, seeded_uniform
 
 # Occurrence groups larger than this are expanded in chunks spread over tasks.
@@ -34,15 +38,8 @@ EXPAND_CHUNK = 1_000_000
 HISTOGRAM_BITS = 16
 
 
-def occurrences(df: DataFrame, cols: list[str], seed: int, extra_group_cols: list[str] | None = None) -> DataFrame:
-    """One row per occurrence of each distinct row over ``cols`` with its seeded uniform.
-
-    Output columns: ``cols``, ``_h1``, ``_h2`` (128-bit content key),
-    ``_occ`` (index among identical copies) and ``_u`` (uniform in (0, 1)).
-    """
-    group_cols = list(cols) + [c for c in (extra_group_cols or []) if c not in cols]
-    keyed = df.select(*[F.col(c) for c in group_cols], *content_key(cols))
-    grouped = keyed.groupBy(*group_cols, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"))
+def _expand(grouped: DataFrame) -> DataFrame:
+    """Expand rows carrying a copy count ``_m`` into indexed occurrences ``_occ`` 0..m-1 (``_m`` dropped)."""
     small = grouped.filter(F.col("_m") <= EXPAND_CHUNK).withColumn(
         "_occ", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1))
     )
@@ -66,8 +63,58 @@ def occurrences(df: DataFrame, cols: list[str], seed: int, extra_group_cols: lis
         )
         .drop("_chunk")
     )
-    expanded = small.unionByName(big).drop("_m")
-    return expanded.withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+    return small.unionByName(big).drop("_m")
+
+
+def occurrences(df: DataFrame, cols: list[str], seed: int, extra_group_cols: list[str] | None = None) -> DataFrame:
+    """One row per occurrence of each distinct row over ``cols`` with its seeded uniform.
+
+    Output columns: ``cols``, ``_h1``, ``_h2`` (128-bit content key),
+    ``_occ`` (index among identical copies) and ``_u`` (uniform in (0, 1)).
+    """
+    group_cols = list(cols) + [c for c in (extra_group_cols or []) if c not in cols]
+    keyed = df.select(*[F.col(c) for c in group_cols], *content_key(cols))
+    grouped = keyed.groupBy(*group_cols, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"))
+    return _expand(grouped).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+
+
+def sample_rows(df: DataFrame, cols: list[str], k: int, total: int, seed: int,
+                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The ``k`` row occurrences of ``df`` over ``cols`` with the smallest seeded uniforms.
+
+    The same draw as ``bottom_k(occurrences(df, cols, seed), k, total)``, but
+    the table-wide shuffle moves only each row's 128-bit content key (with
+    map-side combining), never the row text: copies are counted per key, the
+    uniforms of the indexed occurrences are drawn from the counts, and only the
+    few selected keys are joined back to the rows to recover their content.
+    ``total`` is the number of rows of ``df``.
+    """
+    if k < 0:
+        raise ValueError("k must be non-negative")
+    rows = df.select(*cols)
+    if k >= total:
+        return rows
+    if k == 0:
+        return rows.limit(0)
+    keyed = rows.select(*content_key(cols))
+    counts = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"))
+    occ = _expand(counts).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+    chosen = bottom_k(occ, k, total)
+    per_key = _materialise_small(chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_s")))
+    # per_key holds at most k rows; it is broadcast only under the row bound.
+    right = F.broadcast(per_key) if k <= broadcast_limit else per_key
+    # Copies of a selected key are identical rows: collapse them to one row per
+    # content (map-side combined, so a hot key costs one row per task), then
+    # repeat that row once per selected occurrence.
+    content = (
+        rows.select(*cols, *content_key(cols))
+        .join(right.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
+        .distinct()
+    )
+    repeated = content.join(right, ["_h1", "_h2"]).withColumn(
+        "_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_s")))
+    )
+    return repeated.select(*cols)
 
 
 def bottom_k(occ: DataFrame, k: int, total: int) -> DataFrame:

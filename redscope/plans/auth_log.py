@@ -350,9 +350,8 @@ def uniform_negative_sample(spark: SparkSession, data_dir: str, k: int = config.
     """A seeded uniform draw of min(k, normal events) normal events, independent of partitioning."""
     events = _accepted(spark, data_dir).select(*AUTH_COLUMNS)
     normals = labeling.non_matching_events(events, tables.redteam_keys(spark, data_dir))
-    occ = sampling.occurrences(normals, AUTH_COLUMNS, seed)
     total = normals.count()
-    return sampling.bottom_k(occ, k, total).select(*AUTH_COLUMNS)
+    return sampling.sample_rows(normals, AUTH_COLUMNS, k, total, seed)
 
 
 # ---------------------------------------------------------------------------

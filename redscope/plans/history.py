@@ -198,7 +198,7 @@ def train_period_negative_sample(spark: SparkSession, data_dir: str, output_dir:
     k = min(train_neg, negative_ratio * train_pos, max_negatives)
     cols = AUTH_COLUMNS + ["event_time"]
     normals = periodised.filter((F.col("period") == "train") & ~F.col("is_redteam")).select(*cols)
-    sampled = sampling.bottom_k(sampling.occurrences(normals, cols, seed), k, train_neg).select(*cols)
+    sampled = sampling.sample_rows(normals, cols, k, train_neg, seed)
     train = periodised.filter((F.col("period") == "train") & F.col("is_redteam")).select(*cols, "is_redteam") \
         .unionByName(sampled.withColumn("is_redteam", F.lit(False)))
     out = output_dir or config.fresh_work_dir(spark, "period-sample")

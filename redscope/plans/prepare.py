@@ -83,7 +83,7 @@ def prepare_sample(raw: DataFrame, keys_raw: DataFrame, output_dir: str, negativ
     k, _ = sampling.negative_cap(matched, seen, negative_ratio, max_negatives)
     cols = AUTH_COLUMNS + ["event_time"]
     normals = marked.filter(~F.col("is_redteam")).select(*cols)
-    sampled = sampling.bottom_k(sampling.occurrences(normals, cols, seed), k, seen).select(*cols)
+    sampled = sampling.sample_rows(normals, cols, k, seen, seed)
     positives = marked.filter(F.col("is_redteam")).select(*cols)
     rows = positives.withColumn("redteam", F.lit("redteam")).unionByName(sampled.withColumn("redteam", F.lit("normal")))
     sample = rows.select("time", *auth_feature_columns(), "redteam")

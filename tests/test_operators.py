@@ -107,6 +107,18 @@ def test_labelled_counts_shuffle_path_equals_broadcast_path(spark, small_dir):
     assert a == b
 
 
+def test_key_broadcast_is_bounded_by_rows_and_bytes(spark):
+    _, keys = _events_and_keys(spark)
+    # 4 key rows: three of 11 bytes of text and one of 8 (its time is null), 41 bytes in all
+    assert labeling.text_fits_in(keys, 4, 41)
+    assert not labeling.text_fits_in(keys, 3, 10_000)
+    assert not labeling.text_fits_in(keys, 10, 40)
+    _, small = labeling.key_table(keys, byte_limit=30)
+    assert small  # the two distinct complete keys hold 22 bytes
+    _, small = labeling.key_table(keys, byte_limit=21)
+    assert not small
+
+
 def test_key_event_counts_show_listed_and_unmatched_keys(spark):
     events, keys = _events_and_keys(spark)
     got = {(r["time"], r["user"]): (r["listed"], r["events"]) for r in labeling.key_event_counts(events, keys).collect()}
@@ -147,6 +159,24 @@ def test_bottom_k_matches_brute_force_over_occurrences(spark):
     assert sorted(map(tuple, expected.values.tolist())) == sorted(map(tuple, got.values.tolist()))
 
 
+def test_sample_rows_equals_the_full_occurrence_draw(spark):
+    # a hot repeated row, rows with a null field, and plain rows
+    rows = [(f"r{i % 150}", i % 7) for i in range(400)] + [("hot", 1)] * 300 + [(None, 2)] * 4 + [("n", None)] * 3
+    random.Random(5).shuffle(rows)
+    df = spark.createDataFrame(rows, "a string, b int")
+    total = len(rows)
+    for k in (1, 40, 350):
+        occ = sampling.occurrences(df, ["a", "b"], 11)
+        expected = sorted(map(repr, map(tuple, sampling.bottom_k(occ, k, total).select("a", "b").collect())))
+        for parts in (1, 6):
+            got = sampling.sample_rows(df.repartition(parts), ["a", "b"], k, total, 11)
+            assert sorted(map(repr, map(tuple, got.collect()))) == expected
+    got_shuffle_join = sampling.sample_rows(df, ["a", "b"], 40, total, 11, broadcast_limit=0)
+    assert got_shuffle_join.count() == 40
+    assert sampling.sample_rows(df, ["a", "b"], total + 5, total, 11).count() == total
+    assert sampling.sample_rows(df, ["a", "b"], 0, total, 11).count() == 0
+
+
 def test_bottom_k_returns_everything_when_k_is_large(spark):
     df = _dup_frame(spark, n=30, hot=5)
     occ = sampling.occurrences(df, ["a", "b"], 1)

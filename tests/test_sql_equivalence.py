@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 import pytest
-from conftest import duckdb_for, rows_of, same_rows, sql_rows
+from rowcompare import data_root, duckdb_for, rows_of, same_rows, sql_rows
 
 MODULES = [
     "redscope.plans.auth_log",
@@ -54,7 +54,6 @@ def test_jobs_handle_odd_tables(spark):
     """Nulls, repeated rows and repeated keys: the reference statements still agree."""
     import os
 
-    from conftest import data_root
 
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
         os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")

@@ -8,9 +8,9 @@ no hot spot), and each group is expanded back into indexed occurrences
 index)``, so the draw is a function of the data alone: the same rows come out
 for any partition count, file split or row order.
 
-A fixed-size sample of a large table shuffles only the 128-bit content keys
-to count copies, and joins the few selected keys back to fetch their rows
-(``sample_rows``).
+A fixed-size sample that is a small share of its table shuffles only the
+128-bit content keys to count copies, and joins the few selected keys back to
+fetch their rows (``sample_rows``).
 
 Selections of the ``k`` smallest uniforms never sort the whole table:
 
@@ -36,6 +36,9 @@ from redscope.functions.hashing import content_key, seeded_uniform
 EXPAND_CHUNK = 1_000_000
 # Histogram resolution of one refinement round of the exact cut-off search.
 HISTOGRAM_BITS = 16
+# A fixed-size sample shuffles content keys only when its table holds at least
+# this many rows per picked row; a larger share groups the rows directly.
+KEY_PATH_ROWS_PER_PICK = 100
 
 
 def _expand(grouped: DataFrame) -> DataFrame:
@@ -79,15 +82,18 @@ def occurrences(df: DataFrame, cols: list[str], seed: int, extra_group_cols: lis
 
 
 def sample_rows(df: DataFrame, cols: list[str], k: int, total: int, seed: int,
-                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                rows_per_pick: int = KEY_PATH_ROWS_PER_PICK) -> DataFrame:
     """The ``k`` row occurrences of ``df`` over ``cols`` with the smallest seeded uniforms.
 
-    The same draw as ``bottom_k(occurrences(df, cols, seed), k, total)``, but
-    the table-wide shuffle moves only each row's 128-bit content key (with
+    The same draw as ``bottom_k(occurrences(df, cols, seed), k, total)``.  When
+    the table holds at least ``rows_per_pick`` rows per picked row, the
+    table-wide shuffle moves only each row's 128-bit content key (with
     map-side combining), never the row text: copies are counted per key, the
     uniforms of the indexed occurrences are drawn from the counts, and only the
     few selected keys are joined back to the rows to recover their content.
-    ``total`` is the number of rows of ``df``.
+    That costs one more scan, so a sample that is a large share of its table
+    groups the rows directly instead.  ``total`` is the number of rows of ``df``.
     """
     if k < 0:
         raise ValueError("k must be non-negative")
@@ -96,6 +102,8 @@ def sample_rows(df: DataFrame, cols: list[str], k: int, total: int, seed: int,
         return rows
     if k == 0:
         return rows.limit(0)
+    if total < k * rows_per_pick:
+        return bottom_k(occurrences(rows, cols, seed), k, total).select(*cols)
     keyed = rows.select(*content_key(cols))
     counts = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"))
     occ = _expand(counts).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))

@@ -460,10 +460,13 @@ def score_alerts(spark: SparkSession, data_dir: str, model_path: str | None = No
 # Baseline and full-log training
 
 
-def tree_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Gradient-boosted trees with balanced class weights on the same stratified split."""
+def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: str | None) -> DataFrame:
+    """Fit an MLlib tree ensemble with balanced class weights on the stratified split; report holdout metrics.
+
+    Training runs on weighted feature cells like the logistic model; the
+    categorical features enter as sorted category indices.
+    """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
@@ -481,8 +484,7 @@ def tree_baseline(spark: SparkSession, data_dir: str, model_path: str | None = N
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=AUTH_CATEGORICAL, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=idx + AUTH_NUMERIC, outputCol="_features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", maxDepth=4, maxIter=40, stepSize=0.1,
-                      maxBins=256, seed=config.SEED, predictionCol="_prediction"),
+        classifier,
     ])
     model = pipeline.fit(train_cells.withColumn("_w", w * F.col("_n")).withColumn(
         "machine_account", F.col("machine_account").cast("double")).withColumn(
@@ -504,6 +506,30 @@ def tree_baseline(spark: SparkSession, data_dir: str, model_path: str | None = N
     )
 
 
+def tree_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Gradient-boosted trees with balanced class weights on the same stratified split."""
+    from pyspark.ml.classification import GBTClassifier
+
+    gbt = GBTClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", maxDepth=4, maxIter=40, stepSize=0.1,
+                        maxBins=256, seed=config.SEED, predictionCol="_prediction")
+    return _tree_holdout(spark, data_dir, gbt, model_path)
+
+
+def forest_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A random forest with balanced class weights on the same stratified split.
+
+    The forest is fitted on weighted feature cells, so its rows are not
+    resampled (resampling cells would not resample events); the trees differ
+    by the random feature subsets their splits may use.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", numTrees=100, maxDepth=8,
+                                    maxBins=256, bootstrap=False, featureSubsetStrategy="sqrt", seed=config.SEED,
+                                    predictionCol="_prediction")
+    return _tree_holdout(spark, data_dir, forest, model_path)
+
+
 def full_log_training(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the logistic model on every labelled log event at natural prevalence; return coefficients.
 

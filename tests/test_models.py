@@ -142,3 +142,13 @@ def test_tuned_threshold_depends_on_validation_rows_only(spark, small_dir, scrat
                                            artifact_path=f"{scratch}/a2").collect()[0]
     assert again["selected_threshold"] == result["selected_threshold"]
     assert again["validation_recall"] == result["validation_recall"]
+
+
+def test_tree_ensembles_share_the_holdout_and_rank_better_than_chance(spark, small_dir):
+    from redscope.plans import models
+
+    gbt = models.tree_baseline(spark, small_dir).collect()[0]
+    forest = models.forest_baseline(spark, small_dir).collect()[0]
+    assert (forest["train_rows"], forest["test_rows"], forest["test_redteam"]) == (
+        gbt["train_rows"], gbt["test_rows"], gbt["test_redteam"])
+    assert 0.5 < forest["roc_auc"] <= 1.0 and 0.0 < forest["average_precision"] <= 1.0

@@ -168,10 +168,10 @@ def test_sample_rows_equals_the_full_occurrence_draw(spark):
     for k in (1, 40, 350):
         occ = sampling.occurrences(df, ["a", "b"], 11)
         expected = sorted(map(repr, map(tuple, sampling.bottom_k(occ, k, total).select("a", "b").collect())))
-        for parts in (1, 6):
-            got = sampling.sample_rows(df.repartition(parts), ["a", "b"], k, total, 11)
+        for parts, per_pick in ((1, 1), (6, 1), (6, 10**9)):
+            got = sampling.sample_rows(df.repartition(parts), ["a", "b"], k, total, 11, rows_per_pick=per_pick)
             assert sorted(map(repr, map(tuple, got.collect()))) == expected
-    got_shuffle_join = sampling.sample_rows(df, ["a", "b"], 40, total, 11, broadcast_limit=0)
+    got_shuffle_join = sampling.sample_rows(df, ["a", "b"], 40, total, 11, broadcast_limit=0, rows_per_pick=1)
     assert got_shuffle_join.count() == 40
     assert sampling.sample_rows(df, ["a", "b"], total + 5, total, 11).count() == total
     assert sampling.sample_rows(df, ["a", "b"], 0, total, 11).count() == 0

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from redscope import config
 from redscope.functions.features import auth_feature_columns
 from redscope.functions.hashing import seeded_uniform
-from redscope.operators import history, labeling, quality, sampling, splits
-from redscope.plans.sql_fragments import LABELLED_CTE
+from redscope.functions.scorecard import load_scorecard
+from redscope.operators import history, labeling, quality, ranking, sampling, splits
+from redscope.plans.sql_fragments import LABELLED_CTE, auth_score_sql
 from redscope.schemas import AUTH_COLUMNS
 from redscope.sources import sinks, tables
 
@@ -123,6 +124,94 @@ UNION ALL
 UNSEEN_ENTITY_EVALUATION_SQL = _unseen_sql()
 
 
+def unseen_entity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard ROC-AUC and average precision on later-period events, seen against unseen entities.
+
+    The log is cut at 60 % of its time span, as in ``unseen_entity_evaluation``.
+    For each entity kind (source user, source host, user-destination pair),
+    every later event is put in the ``seen`` or ``unseen`` population by
+    whether its entity appeared in the earlier period, and the fixed auth
+    scorecard is evaluated per population: the gap between the two shows how
+    the score generalises to accounts and machines it has never seen.
+    Later events are collapsed to (entity, score) cells with class counts
+    before the join to the earlier entities, so a hot account is one row per
+    distinct score.  One row per kind and population that holds later events.
+    """
+    labelled = _labelled(spark, data_dir)
+    card = load_scorecard(tables.feature_weights(spark, data_dir), "auth")
+    entity_cols = ["source_user", "source_computer", "destination_computer"]
+    scored = labelled.select("event_time", "is_redteam", *entity_cols, *auth_feature_columns()).withColumn(
+        "score", card.score())
+    r = scored.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect()[0]
+    if r["lo"] is None:
+        return spark.createDataFrame([], UNSEEN_METRICS_SCHEMA)
+    cut = r["lo"] + 0.6 * (r["hi"] - r["lo"])
+    is_train = F.col("event_time") <= F.lit(cut)
+    kinds = {"user": ["source_user"], "host": ["source_computer"], "pair": ["source_user", "destination_computer"]}
+    parts = []
+    for kind, cols in kinds.items():
+        seen = scored.filter(is_train).select(*cols).distinct().withColumn("_seen", F.lit(True))
+        later = ranking.score_cells(scored.filter(~is_train), "score", "is_redteam", by=cols)
+        tagged = later.join(seen, cols, "left").withColumn(
+            "population", F.when(F.col("_seen").isNull(), F.lit("unseen")).otherwise(F.lit("seen")))
+        parts.append(tagged.groupBy("population", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+                     .select(F.lit(kind).alias("kind"), "population", "score", "pos", "neg"))
+    cells = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    by = ["kind", "population"]
+    summary = ranking.ranking_summary(ranking.cumulative_cells(cells, by), by)
+    return summary.select(
+        "kind",
+        "population",
+        (F.col("positives") + F.col("negatives")).cast("bigint").alias("events"),
+        F.col("positives").alias("redteam"),
+        "roc_auc",
+        "average_precision",
+    )
+
+
+UNSEEN_METRICS_SCHEMA = (
+    "kind string, population string, events bigint, redteam bigint, roc_auc double, average_precision double"
+)
+
+
+def _unseen_metrics_sql() -> str:
+    def one(kind: str, cond: str) -> str:
+        return f"""SELECT '{kind}' AS kind,
+         CASE WHEN EXISTS (SELECT 1 FROM sc t WHERE t.in_train AND {cond}) THEN 'seen' ELSE 'unseen' END AS population,
+         s.score, s.is_redteam AS y
+  FROM sc s WHERE NOT s.in_train"""
+    return f"""
+WITH {LABELLED_CTE},
+b AS (SELECT min(event_time) + 0.6 * (max(event_time) - min(event_time)) AS cut FROM labelled),
+sc AS (SELECT l.*, {auth_score_sql('l')} AS score, l.event_time <= b.cut AS in_train FROM labelled l, b),
+tagged AS (
+  {one('user', 't.source_user = s.source_user')}
+  UNION ALL
+  {one('host', 't.source_computer = s.source_computer')}
+  UNION ALL
+  {one('pair', 't.source_user = s.source_user AND t.destination_computer = s.destination_computer')}
+),
+cells AS (SELECT kind, population, score, sum(CASE WHEN y THEN 1 ELSE 0 END) AS pos,
+                 sum(CASE WHEN y THEN 0 ELSE 1 END) AS neg
+          FROM tagged GROUP BY kind, population, score),
+cum AS (SELECT *, sum(pos) OVER (PARTITION BY kind, population ORDER BY score DESC) AS tp_ge,
+               sum(neg) OVER (PARTITION BY kind, population ORDER BY score DESC) AS fp_ge,
+               sum(pos) OVER (PARTITION BY kind, population) AS "P",
+               sum(neg) OVER (PARTITION BY kind, population) AS "N" FROM cells),
+m AS (SELECT kind, population, max("P") AS P, max("N") AS N,
+             sum(neg * (tp_ge - pos + pos / 2.0)) AS auc_sum,
+             sum(CASE WHEN pos > 0 THEN pos * (tp_ge / (tp_ge + fp_ge)) END) AS ap_sum
+      FROM cum GROUP BY kind, population)
+SELECT kind, population, CAST(P + N AS BIGINT) AS events, CAST(P AS BIGINT) AS redteam,
+       CASE WHEN P > 0 AND N > 0 THEN auc_sum / (P * N) END AS roc_auc,
+       CASE WHEN P > 0 THEN coalesce(ap_sum, 0) / P END AS average_precision
+FROM m
+"""
+
+
+UNSEEN_ENTITY_METRICS_SQL = _unseen_metrics_sql()
+
+
 # ---------------------------------------------------------------------------
 # Periods before sampling
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redscope.config import fresh_work_dir
-from redscope.llm import exact_dedup, mixing, packing, sharding, token_files
+from redscope.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, sharding, token_files
 from redscope.llm.tables import read
 
+# A document is kept from this probability of good quality on.
+QUALITY_THRESHOLD = 0.3
+
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, each ended by id 1, into sequences of 2,048 tokens with lexical neighbours together."""
@@ -40,3 +43,27 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = {"text_sha256": F.sha2(exact_dedup.lower_ascii(text), 256)}
     flags = exact_dedup.mark_duplicates(read(spark, data_dir, "documents"), carry=digest)
     return flags.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def quality_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules of their language and source, with the counts behind it."""
+    return quality_rules.judge(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "symbol_ratio", "dup_line_ratio", "repeat_ratio", "word_length"
+    )
+
+
+def _held_out(doc_id: str) -> Column:
+    """A fifth of the ids, which no model is fitted on."""
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.Model:
+    """The compression classifier fitted on the labelled documents outside the held-out fifth."""
+    labels = read(spark, data_dir, "labels").where(~_held_out("doc_id"))
+    return quality_classifier.fit(read(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, and the decision at ``QUALITY_THRESHOLD``."""
+    scored = quality_classifier.score(read(spark, data_dir, "documents").select("doc_id", "text"), quality_model(spark, data_dir))
+    return scored.select("doc.doc_id", _held_out("doc.doc_id").alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))

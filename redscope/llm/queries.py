@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redscope.config import fresh_work_dir
-from redscope.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, sharding, token_files
+from redscope.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, token_files
 from redscope.llm.tables import read
 
 # A document is kept from this probability of good quality on.
@@ -67,3 +67,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, and the decision at ``QUALITY_THRESHOLD``."""
     scored = quality_classifier.score(read(spark, data_dir, "documents").select("doc_id", "text"), quality_model(spark, data_dir))
     return scored.select("doc.doc_id", _held_out("doc.doc_id").alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and how many documents it is directly linked to."""
+    return similarity_join.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without the passages of earlier documents, and the digest of that text."""
+    found = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redscope.llm.tables import gapless, kept
 
 # A coordinate has VALUE_BITS of the dimension's value, then TIE_BITS of a hash, which order equal values.
 VALUE_BITS, TIE_BITS = 20, 40
-BIN_BITS = 12
+BIN_BITS = 16
 # A median is refined until its bin holds at most this share of its node's bytes.
 TOLERANCE = 0.0005
 
@@ -42,20 +42,18 @@ def _table(spark: SparkSession, rows: list[tuple[int, ...]], names: str) -> Data
 def _cuts(points: DataFrame, nodes: dict[int, dict]) -> dict[int, int]:
     """The coordinate at which each node is split, so that the left part holds its share of the bytes."""
     open_, cuts = dict(nodes), {}
+    upto = Window.partitionBy("node").orderBy("bin")
     while open_:
-        table = _table(points.sparkSession, [(n, x["dim"], x["low"], x["shift"]) for n, x in open_.items()], "node, dim, low, shift")
+        table = _table(points.sparkSession, [(n, x["dim"], x["low"], x["shift"], x["wanted"]) for n, x in open_.items()], "node, dim, low, shift, wanted")
         value = F.coalesce(*[F.when(F.col("dim") == i, F.col(c)) for i, c in enumerate(c for c in points.columns if c[0] == "c")])
         at = F.expr("shiftright(value - low, cast(shift AS int))")
-        bins = points.join(table, "node").withColumn("value", value).withColumn("bin", at).where(f"bin BETWEEN 0 AND {(1 << BIN_BITS) - 1}").groupBy("node", "bin").agg(F.sum("bytes").alias("bytes"))
-        filled: dict[int, list] = {n: [] for n in open_}
-        for row in bins.orderBy("node", "bin").toLocalIterator():
-            filled[row["node"]].append((row["bin"], row["bytes"]))
-        for n, found in filled.items():
+        placed = points.join(table, "node").withColumn("value", value).withColumn("bin", at).where(f"bin BETWEEN 0 AND {(1 << BIN_BITS) - 1}")
+        # At most 2**BIN_BITS bins per node; the driver gets the one that holds the median.
+        bins = placed.groupBy("node", "wanted", "bin").agg(F.sum("bytes").alias("held")).withColumn("upto", F.sum("held").over(upto))
+        for row in bins.where("upto >= wanted").groupBy("node").agg(F.min(F.struct("bin", "held", "upto")).alias("median")).collect():
+            n, (bin_, held, reached) = row["node"], row["median"]
             x = open_[n]
-            for bin_, held in found:
-                if x["wanted"] <= held or (bin_, held) == found[-1]:
-                    break
-                x["wanted"] -= held
+            x["wanted"] -= reached - held
             x["low"] += bin_ << x["shift"]
             if x["shift"] == 0 or held <= TOLERANCE * x["bytes"]:
                 # The median bin goes to the side that it serves better.
@@ -103,7 +101,7 @@ def shard(
             if (n := leaves[row["node"]]) > 1:
                 dim = max(range(dims), key=lambda i: widths[i] / scale[i])
                 shift = max(0, widths[dim].bit_length() - BIN_BITS)
-                nodes[row["node"]] = {"dim": dim, "low": row[f"low{dim}"], "shift": shift, "bytes": row["bytes"], "wanted": row["bytes"] * (n // 2) / n}
+                nodes[row["node"]] = {"dim": dim, "low": row[f"low{dim}"], "shift": shift, "bytes": row["bytes"], "wanted": row["bytes"] * (n // 2) // n}
         if not nodes:  # what is left to split holds no document
             break
         # A node becomes nodes 2n and 2n+1; a finished leaf becomes 2n.

@@ -26,8 +26,8 @@ SHINGLE = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 TRIES, LONGEST_PREFIX = 20, 12
-# Text bytes of a block; a task compares two at a time.
-BLOCK_BYTES = 4 << 20
+# Text bytes and texts of a block; a task compares two at a time.
+BLOCK_BYTES, BLOCK_TEXTS = 4 << 20, 500
 # Text bytes whose signatures are made together, so that they stay in the processor's cache.
 _SIGNED_BYTES = 1 << 20
 
@@ -179,7 +179,7 @@ def _classified(docs: DataFrame, threshold: float, recall: float, id_col: str, t
     shared = members.groupBy("node").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).where("least < most")
     groups = components(members.join(shared, "node").select("rep", "least"))
     groups = reps.drop("nodes").join(groups.withColumnRenamed("id", "rep"), "rep")
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("blocks"))
+    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_BYTES, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     found = kept(groups.join(blocks, "component").withColumn("blocks", F.greatest("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))), "near-groups")
 
     wanted = small(found.select("key1", "key2", F.col("doc_id").alias("_id"), "rep", "component", "copies", "block", "blocks"))

@@ -43,6 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = SLICE_
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def split_words(texts: pa.Array) -> Words:

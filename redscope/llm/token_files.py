@@ -32,6 +32,8 @@ BLOCK = 1024
 FITTING = 0.9
 # A segment ends with the document that takes it to this many ids.
 SEGMENT_IDS = 1 << 20
+# Text bytes tokenized at a time.
+TOKENIZED_BYTES = 4 << 20
 
 _BINARY = ("minimums", "widths", "starts", "packed", "exception_places", "exception_highs")
 _SEGMENT = "part int, segment int, n_ids long, doc_ids array<long>, doc_sizes array<long>, " + ", ".join(f"{c} binary" for c in _BINARY)
@@ -102,7 +104,7 @@ def write_token_file(docs: DataFrame, path: str, end_id: int, vocabulary: str |
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), kinds, strict=True)], names=list(columns))
 
         held = 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, bounds = encoder(tokenizer).encode(filled(batch.column("text")))
             counts = np.diff(bounds) + 1
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")

@@ -10,6 +10,7 @@ each whole text.  Strings of special tokens inside a text are ordinary text.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +24,11 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # A blank run of two or more characters that holds a space after its first
 # character and does not end right before a word: the cut would split a piece.
 _INNER_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
-_WORDS_PER_CALL = 4096
+# Words of Latin letters, with a full stop or comma at most.
+_LETTERED = r"^[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+[.,]?$"
+# How the byte-level alphabet writes a space.
+_SPACE = "\u0120"
+_WORDS_PER_CALL, _TEXTS_PER_CALL = 4096, 16
 # Distinct words whose ids a worker process remembers; it starts afresh beyond that.
 _REMEMBERED_WORDS = 1_000_000
 
@@ -38,10 +43,12 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: alphabet.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.size = self.tokenizer.get_vocab_size()
         self.n_bytes = np.zeros(self.size, np.int64)
         for token, i in self.tokenizer.get_vocab().items():
@@ -53,20 +60,42 @@ class Encoder:
         self.word_ids, self.word_counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum())), counts
-
-    def _learn(self, words: pa.Array) -> None:
-        """Remember the ids of words with a space before them: they are joined, encoded and told apart by bytes."""
+        """The ids of whole texts, and how many each has; few texts at a time, for an encoding is far larger than its ids."""
+        ids = [np.zeros(0, np.uint32)]
+        for i in range(0, len(texts), _TEXTS_PER_CALL):
+            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts[i : i + _TEXTS_PER_CALL], add_special_tokens=False)]
+        return np.concatenate(ids), np.fromiter(map(len, ids[1:]), np.int64, len(texts))
+
+    def _lettered(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and counts of words of letters with a space before them: such a word is one piece, and a mark after it another."""
+        cores = pc.dictionary_encode(pc.utf8_rtrim(words, ".,"))
+        found, ends = array("I"), array("q")
+        for word in cores.dictionary.to_pylist():
+            spelled = word if word.isascii() else word.translate(self.spelling)
+            found.extend([t.id for t in self.tokenizer.model.tokenize(_SPACE + spelled)])
+            ends.append(len(found))
+        ids, counts = np.array(found, np.uint32), np.diff(np.array(ends, np.int64), prepend=0)
+        starts, codes = np.cumsum(counts) - counts, cores.indices.to_numpy(zero_copy_only=False)
+        ids, counts = ids[ranges(starts[codes], counts[codes])], counts[codes]
+        marks = np.where(pc.ends_with(words, ".").to_numpy(zero_copy_only=False), self.tokenizer.token_to_id("."), self.tokenizer.token_to_id(","))
+        marked = pc.match_substring_regex(words, "[.,]$").to_numpy(zero_copy_only=False)
+        return np.insert(ids, np.cumsum(counts)[marked], marks[marked]), counts + marked
+
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and counts of any words with a space before them: they are joined, encoded and told apart by bytes."""
         texts = words.to_pylist()
-        calls = ["".join([" " + w for w in texts[i : i + _WORDS_PER_CALL]]) for i in range(0, len(texts), _WORDS_PER_CALL)]
-        ids, _ = self._whole(calls)
+        ids, _ = self._whole(["".join([" " + w for w in texts[i : i + _WORDS_PER_CALL]]) for i in range(0, len(texts), _WORDS_PER_CALL)])
         ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
         last = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
+        return ids, np.diff(last, prepend=0)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Remember the ids of words with a space before them."""
+        lettered = pc.match_substring_regex(words, _LETTERED)
+        ids, counts = _merged(lettered.to_numpy(zero_copy_only=False), self._lettered(words.filter(lettered)), self._joined(words.filter(pc.invert(lettered))))
         self.words = pa.concat_arrays([self.words, words])
         self.word_ids = np.concatenate([self.word_ids, ids])
-        self.word_counts = np.concatenate([self.word_counts, np.diff(last, prepend=0)])
+        self.word_counts = np.concatenate([self.word_counts, counts])
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each word stands among the remembered ones, after learning the new ones."""
@@ -101,13 +130,18 @@ class Encoder:
         return ids, np.concatenate([[0], np.cumsum(counts[codes])])[bounds]
 
     def _mixed(self, texts: pa.Array, hard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode the texts with inner blank runs whole, the others by words, and restore the order."""
-        easy_ids, easy_bounds = self.encode(texts.filter(pa.array(~hard)))
-        hard_ids, hard_counts = self._whole(texts.filter(pa.array(hard)).to_pylist())
-        counts, starts = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        counts[~hard], starts[~hard] = np.diff(easy_bounds), easy_bounds[:-1]
-        counts[hard], starts[hard] = hard_counts, np.cumsum(hard_counts) - hard_counts + len(easy_ids)
-        return np.concatenate([easy_ids, hard_ids])[ranges(starts, counts)], np.concatenate([[0], np.cumsum(counts)])
+        """Encode the texts with inner blank runs whole, the others by words."""
+        easy, bounds = self.encode(texts.filter(pa.array(~hard)))
+        ids, counts = _merged(hard, self._whole(texts.filter(pa.array(hard)).to_pylist()), (easy, np.diff(bounds)))
+        return ids, np.concatenate([[0], np.cumsum(counts)])
+
+
+def _merged(chosen: np.ndarray, first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and counts of all texts in order, from those of the chosen ones and those of the others."""
+    counts, starts = np.zeros(len(chosen), np.int64), np.zeros(len(chosen), np.int64)
+    for part, (_, own), offset in ((chosen, first, 0), (~chosen, second, len(first[0]))):
+        counts[part], starts[part] = own, np.cumsum(own) - own + offset
+    return np.concatenate([first[0], second[0]])[ranges(starts, counts)], counts
 
 
 @lru_cache(maxsize=2)

@@ -23,7 +23,9 @@ from redscope.llm.tokens import encoder, vocabulary_path
 
 WINDOW = 2048
 # Ids of one index shard; a longer document is a shard alone.
-SHARD_IDS = 4 << 20
+SHARD_IDS = 2 << 20
+# Text bytes tokenized at a time.
+TOKENIZED_BYTES = 4 << 20
 # BM25's usual constants, and how many of a seed's highest-weighted terms make its query.
 K1, B = 1.2, 0.75
 QUERY_TERMS = 16
@@ -43,7 +45,7 @@ def tokenize(docs: DataFrame, end_id: int, vocabulary: str | None, id_col: str,
         names = ["doc_id", "row_no", "affinity", "ids", "frequency"]
         frequency = np.zeros(max(encoder(tokenizer).size, end_id + 1), np.int32)
         order = mixed(np.arange(len(frequency), dtype=np.uint64)) >> np.uint64(1)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, bounds = encoder(tokenizer).encode(filled(batch.column("text")))
             ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
             affinity = np.zeros(batch.num_rows, np.int64)
@@ -140,6 +142,7 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | N
         from pyspark import TaskContext
 
         sequences = TaskContext.get().partitionId() << 33
+        encoder.cache_clear()  # this worker process may have tokenized before, and needs the memory now
 
         def shard(names: list, buffers: list[bytes]) -> pa.RecordBatch:
             nonlocal sequences

@@ -44,12 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context) is used when present.  Only when neither is set does the job set
-    one itself, below the session's warehouse folder, which a cluster keeps on
-    shared storage.
+    context) is used when present.  Without it a local session works below its
+    warehouse folder, and a session on a cluster is refused.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/redscope-checkpoints"
         spark.sparkContext.setCheckpointDir(root)

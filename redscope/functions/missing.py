@@ -34,7 +34,9 @@ MISSING_TOKENS = [
 ]
 
 # An integer time: optional blanks, optional sign, decimal digits, optional blanks.
-INTEGER_TIME_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TIME_PATTERN = r"\A *[+-]?[0-9]+ *\z"
+# A decimal number, with an exponent or without; no type suffixes and no hexadecimal forms.
+DECIMAL_PATTERN = r"\A *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def is_missing(col: str | Column) -> Column:
@@ -68,8 +70,8 @@ def integer_time(col: str | Column = "time") -> Column:
 
 
 def finite_time(col: str | Column = "time") -> Column:
-    """Parsed decimal seconds, or null when the trimmed text is not a finite number."""
+    """Parsed decimal seconds, or null when the trimmed text is not a finite decimal number."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.trim(c).try_cast("double")
+    parsed = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
     return F.when(~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
 

@@ -241,9 +241,10 @@ def largest_remainder_quotas(counts: DataFrame, class_col: str, fraction: float,
         pri = F.when(F.col(class_col) == F.lit(name), F.lit(i)).otherwise(pri)
     q = (
         counts.withColumn("_n", F.sum("rows").over(w_all))
-        .withColumn("_total", ((F.col("_n") * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("bigint"))
-        .withColumn("_floor", ((F.col("_total") * F.col("rows")) / F.col("_n")).cast("bigint"))
-        .withColumn("_rem", F.pmod(F.col("_total") * F.col("rows"), F.col("_n")))
+        .withColumn("_total", F.expr(f"(_n * {num} + {den - 1}) div {den}"))
+        .withColumn("_product", F.col("_total").cast("decimal(19,0)") * F.col("rows").cast("decimal(19,0)"))
+        .withColumn("_floor", F.expr("_product div _n"))
+        .withColumn("_rem", F.pmod("_product", F.col("_n").cast("decimal(19,0)")))
         .withColumn("_pri", pri)
         .withColumn("_short", F.col("_total") - F.sum("_floor").over(w_all))
         .withColumn("_rank", F.row_number().over(Window.partitionBy().orderBy(F.desc("_rem"), "_pri")))

@@ -201,12 +201,13 @@ def score_auth_log(spark: SparkSession, data_dir: str, model_path: str | None =
     model = logistic.load(_auth_model(spark, data_dir, model_path), spark, ("normal", "redteam"))
     raw = tables.auth_log(spark, data_dir)
     out = _out(spark, output_path, "score-auth-log")
-    sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_LOG))
+    sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_LOG), model_path, threshold_artifact)
     sinks.write_table(quality.rejected_auth(raw), f"{out}/quarantine")
     scored = score_raw_log(model, raw, t)
     if gzip_text:
-        sinks.write_table(scored, f"{out}/scored", fmt="csv", options={"header": "true", "compression": "gzip"})
-        return spark.read.schema(scored.schema).option("header", "true").csv(f"{out}/scored")
+        blanks = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        sinks.write_table(scored, f"{out}/scored", fmt="csv", options={**blanks, "compression": "gzip"})
+        return spark.read.schema(scored.schema).options(**blanks).csv(f"{out}/scored")
     sinks.write_table(scored, f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
@@ -376,7 +377,7 @@ def audit_auth_sample(spark: SparkSession, data_dir: str, auth_events_scanned: i
                               "selected_threshold double, validation_redteam bigint, test_redteam bigint, status string"),
         f"{out}/threshold_status",
     )
-    sinks.write_document(sample_jobs.experiment_config(spark, data_dir, experiment), f"{out}/experiment_config")
+    sinks.write_document(sample_jobs.experiment_record(spark, data_dir, experiment), f"{out}/experiment_config")
     sinks.write_table(importance_table(model, spark), f"{out}/feature_importance")
     schema = (
         "rows bigint, redteam bigint, duplicate_rows bigint, natural_prevalence double, early_redteam bigint, "

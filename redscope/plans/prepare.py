@@ -26,7 +26,7 @@ from redscope.sources import sinks, tables
 
 
 def ingest(raw: DataFrame, output_dir: str, *inputs: str) -> dict:
-    """Write accepted rows by day and the quarantine below ``output_dir``; return the counts."""
+    """Write accepted rows by day, the quarantine and both counts below ``output_dir``; return the counts."""
     sinks.ensure_distinct_paths(output_dir, *inputs)
     spark = raw.sparkSession
     q = quality.with_auth_quality(raw)
@@ -36,16 +36,16 @@ def ingest(raw: DataFrame, output_dir: str, *inputs: str) -> dict:
         *AUTH_COLUMNS, "reason",
         F.when(F.col("reason") == quality.MISSING_FIELD, F.col("missing_columns"))
         .otherwise(F.array().cast("array<string>")).alias("missing_columns"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        sinks.write_table(accepted, f"{output_dir}/events", partition_by=["day"], mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # The whole table is replaced, so days of an earlier run do not stay.
+    sinks.write_table(accepted, f"{output_dir}/events", partition_by=["day"], mode="overwrite",
+                      options={"partitionOverwriteMode": "static"})
     sinks.write_table(rejected, f"{output_dir}/quarantine", mode="overwrite")
     written = spark.read.parquet(f"{output_dir}/events").agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     quarantined = spark.read.parquet(f"{output_dir}/quarantine").agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    return {"accepted": int(written), "rejected": int(quarantined)}
+    counts = {"accepted": int(written), "rejected": int(quarantined)}
+    sinks.write_document(spark.createDataFrame([counts], "accepted bigint, rejected bigint"), f"{output_dir}/counts",
+                         mode="overwrite")
+    return counts
 
 
 def ingest_auth_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from redscope.operators import quality, sampling, splits
 from redscope.plans import auth_log as log_jobs
 from redscope.plans.sql_fragments import LABELLED_CTE, SAMPLE_CTE, missing_sql
 from redscope.schemas import AUTH_CATEGORICAL, AUTH_FEATURES, AUTH_NUMERIC, AUTH_SAMPLE_COLUMNS
-from redscope.sources import tables
+from redscope.sources import sinks, tables
 
 CLASSES = ["redteam", "normal"]
 WINDOWS = ["train", "validation", "test"]
@@ -528,8 +528,17 @@ def stratified_split_assignment(spark: SparkSession, data_dir: str, fraction: fl
 FEATURE_LIST = list(AUTH_FEATURES)
 
 
-def experiment_config(spark: SparkSession, data_dir: str, experiment: str = "auth_sample_audit") -> DataFrame:
-    """One-row record of the audit experiment's settings and sample facts."""
+def experiment_config(spark: SparkSession, data_dir: str, experiment: str = "auth_sample_audit",
+                      output_dir: str | None = None) -> DataFrame:
+    """Write the record of the audit experiment as a JSON document below ``output_dir`` and return it."""
+    record = experiment_record(spark, data_dir, experiment)
+    path = f"{output_dir or config.fresh_work_dir(spark, 'experiment')}/experiment_config"
+    sinks.write_document(record, path)
+    return spark.read.schema(record.schema).json(path)
+
+
+def experiment_record(spark: SparkSession, data_dir: str, experiment: str) -> DataFrame:
+    """One row: the audit experiment's settings and sample facts."""
     s = tables.auth_sample(spark, data_dir).agg(
         F.count_if(F.col("redteam") == "normal").alias("n"),
         F.count_if(F.col("redteam") == "redteam").alias("r"),

@@ -446,7 +446,8 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     ).collect()[0]
     if not facts["P"] or not facts["N"]:
         raise ValueError("Platt calibration needs both classes")
-    if facts["max_neg"] < facts["min_pos"] or facts["max_pos"] < facts["min_neg"]:
+    one_score = facts["min_pos"] == facts["max_pos"] == facts["min_neg"] == facts["max_neg"]
+    if not one_score and (facts["max_neg"] <= facts["min_pos"] or facts["max_pos"] <= facts["min_neg"]):
         raise ValueError("scores separate the classes; the logistic calibration has no finite optimum")
     weighted = cells.select("score", F.lit(1.0).alias("label"), F.col("pos").cast("double").alias("w")).unionByName(
         cells.select("score", F.lit(0.0).alias("label"), F.col("neg").cast("double").alias("w"))

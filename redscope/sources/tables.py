@@ -36,6 +36,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
+    missing = sorted({f.name for f in schema.fields} - set(df.columns))
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

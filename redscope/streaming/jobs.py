@@ -79,11 +79,11 @@ FROM (SELECT alert_id, created_at, {alert_score_sql('s')} AS p FROM alert_queue
 
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream of rows from Parquet files named like ``pattern`` arriving in ``source_dir``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of rows from Parquet files, or folders of part files, named like ``pattern`` in ``source_dir``."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}*")
 
 
 def auth_stream(spark: SparkSession, source_dir: str, pattern: str = "auth_log.parquet",
@@ -196,8 +196,10 @@ def _partial_writer(state_dir: str, build: Callable[[DataFrame], DataFrame]):
 def _read_partials(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(state_dir)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has arrived yet
 
 
 def start_prepare_counters(raw_stream: DataFrame, keys_raw: DataFrame, out: str, available_now: bool = True) -> list:

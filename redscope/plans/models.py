@@ -323,9 +323,9 @@ def audit_auth_sample(spark: SparkSession, data_dir: str, auth_events_scanned: i
     """Audit a prepared sample against its preparation counts and refit a diagnostic model.
 
     ``auth_events_scanned`` and ``redteam_events_matched`` are the preparation
-    statistics of the sample.  When omitted, scanned is recomputed from the
-    raw log and matched is taken as the sample's own red-team count (for a
-    sample whose preparation statistics were not kept).
+    statistics of the sample.  When one is omitted, scanned is recomputed from
+    the raw log and matched is taken as the sample's own red-team count; the
+    written reconciliation record then marks the prevalence as unverified.
     """
     out = _out(spark, output_dir, "audit")
     sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE))
@@ -335,6 +335,7 @@ def audit_auth_sample(spark: SparkSession, data_dir: str, auth_events_scanned: i
         F.min("t").alias("lo"), F.max("t").alias("hi"),
     ).collect()[0]
     rows, redteam = int(facts["rows"]), int(facts["redteam"])
+    verified = auth_events_scanned is not None and redteam_events_matched is not None
     if auth_events_scanned is None:
         auth_events_scanned = int(log_jobs._match_totals(spark, data_dir).collect()[0]["scanned"])
     if redteam_events_matched is None:
@@ -377,6 +378,12 @@ def audit_auth_sample(spark: SparkSession, data_dir: str, auth_events_scanned: i
                               "selected_threshold double, validation_redteam bigint, test_redteam bigint, status string"),
         f"{out}/threshold_status",
     )
+    sinks.write_document(
+        spark.createDataFrame([(scanned, matched, prevalence, verified)],
+                              "auth_events_scanned bigint, redteam_events_matched bigint, natural_prevalence double, "
+                              "verified boolean"),
+        f"{out}/reconciliation",
+    )
     sinks.write_document(sample_jobs.experiment_record(spark, data_dir, experiment), f"{out}/experiment_config")
     sinks.write_table(importance_table(model, spark), f"{out}/feature_importance")
     schema = (

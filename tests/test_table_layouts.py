@@ -82,3 +82,15 @@ def test_missing_columns_are_named_together(spark, small_dir, scratch):
 def test_experiment_record_is_written_as_a_document(spark, small_dir, scratch):
     found = sample.experiment_config(spark, small_dir, output_dir=scratch + "/out").first()
     assert spark.read.json(scratch + "/out/experiment_config").first()["random_seed"] == found["random_seed"] == 42
+
+
+def test_audit_fails_on_wrong_counts_and_marks_unverified_ones(spark, small_dir, scratch):
+    found = models.audit_auth_sample(spark, small_dir, output_dir=scratch + "/unverified").first()
+    record = spark.read.json(scratch + "/unverified/reconciliation").first()
+    assert record["verified"] is False
+    models.audit_auth_sample(spark, small_dir, 10 * found["rows"], found["redteam"], scratch + "/verified")
+    record = spark.read.json(scratch + "/verified/reconciliation").first()
+    assert record["verified"] is True
+    assert record["natural_prevalence"] == found["redteam"] / (10 * found["rows"])
+    with pytest.raises(ValueError, match="red-team rows"):
+        models.audit_auth_sample(spark, small_dir, 10 * found["rows"], found["redteam"] + 1, scratch + "/wrong")

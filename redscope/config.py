@@ -34,8 +34,8 @@ BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 # there are at most this many; beyond it the cells are range-bucketed first.
 SINGLE_WINDOW_CELL_LIMIT = 200_000
 
-# Hash buckets of the streaming copy-count state (see streaming.jobs).
-STREAM_STATE_BUCKETS = 1024
+# New files that a stream takes into one micro-batch; a backlog is spread over several.
+STREAM_FILES_PER_BATCH = 1000
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 

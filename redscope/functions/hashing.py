@@ -8,6 +8,9 @@ index), which depends on nothing physical.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,17 +37,12 @@ def seeded_uniform(seed: int, *cols: str | Column) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(_TWO_POW_53)
 
 
-def poisson_one(u: Column) -> Column:
-    """Inverse-CDF draw of a Poisson(1) count from a uniform in (0, 1).
+def poisson_counts(draws: int) -> Callable[..., Column]:
+    """A function of (key, mean) giving an array of ``draws`` Poisson counts that the key determines."""
+    import numpy as np
 
-    The cumulative probabilities of Poisson(1) for k = 0..12 are summed in
-    closed form; beyond 12 the tail mass is below 1e-10 and is folded into 13.
-    """
-    import math
+    @F.pandas_udf("array<bigint>")
+    def counts(key: pd.Series, mean: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng(k % 2**64).poisson(m, draws) for k, m in zip(key.tolist(), mean.tolist())])
 
-    cdf = 0.0
-    expr = None
-    for k in range(13):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        expr = (expr if expr is not None else F).when(u < F.lit(cdf), F.lit(k))
-    return expr.otherwise(F.lit(13))
+    return counts

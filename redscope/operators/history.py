@@ -8,10 +8,11 @@ A window partitioned by entity would put a service account that sources a
 tenth of the log into one task, and a distinct count over a growing frame is
 quadratic.  Instead:
 
-1. events collapse to (entity, time) cells with their count (map-side
-   combined), and (entity, destination) pairs collapse to the time they were
-   first seen, so "distinct earlier destinations" becomes a running count of
-   first sightings;
+1. one scan collapses events to (entity, time, destination) cells with their
+   count (map-side combined); the cells are kept, and every later step but the
+   last starts from them.  (Entity, destination) pairs collapse to the time
+   they were first seen, so "distinct earlier destinations" becomes a running
+   count of first sightings;
 2. running sums are computed per (entity, day) in parallel, and each day adds
    the totals of the entity's earlier days, taken from a table with one row
    per (entity, day);
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from redscope.functions.features import floor_div
+from redscope.operators.sampling import materialise
 
 BUCKET_SECONDS = 86400
 
@@ -41,12 +43,13 @@ def _prefix_before(cells: DataFrame, key: str, value: str, out: str) -> DataFram
 def prior_history(events: DataFrame, entity: str, target: str = "destination_computer",
                   time_col: str = "event_time", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Events with prior_events, prior_destinations and seconds_since_last per ``entity``."""
-    cells = events.groupBy(F.col(entity).alias("_e"), F.col(time_col).alias("_t")).agg(
-        F.count(F.lit(1)).alias("_n")
-    ).withColumn("_b", floor_div("_t", bucket_seconds))
+    visits = materialise(events.groupBy(
+        F.col(entity).alias("_e"), F.col(time_col).alias("_t"), F.col(target).alias("_d")
+    ).agg(F.count(F.lit(1)).alias("_n")))
+    cells = visits.groupBy("_e", "_t").agg(F.sum("_n").alias("_n")).withColumn("_b", floor_div("_t", bucket_seconds))
     counts = _prefix_before(cells, "_e", "_n", "prior_events")
 
-    first_seen = events.groupBy(F.col(entity).alias("_e"), F.col(target).alias("_d")).agg(F.min(time_col).alias("_t"))
+    first_seen = visits.groupBy("_e", "_d").agg(F.min("_t").alias("_t"))
     new_targets = first_seen.groupBy("_e", "_t").agg(F.count(F.lit(1)).alias("_new"))
     # Align first sightings with the entity's event times: a sighting at time s
     # counts for every event time t > s.

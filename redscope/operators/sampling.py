@@ -41,7 +41,7 @@ HISTOGRAM_BITS = 16
 KEY_PATH_ROWS_PER_PICK = 100
 
 
-def _expand(grouped: DataFrame) -> DataFrame:
+def expand_copies(grouped: DataFrame) -> DataFrame:
     """Expand rows carrying a copy count ``_m`` into indexed occurrences ``_occ`` 0..m-1 (``_m`` dropped)."""
     small = grouped.filter(F.col("_m") <= EXPAND_CHUNK).withColumn(
         "_occ", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1))
@@ -78,7 +78,7 @@ def occurrences(df: DataFrame, cols: list[str], seed: int, extra_group_cols: lis
     group_cols = list(cols) + [c for c in (extra_group_cols or []) if c not in cols]
     keyed = df.select(*[F.col(c) for c in group_cols], *content_key(cols))
     grouped = keyed.groupBy(*group_cols, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"))
-    return _expand(grouped).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+    return expand_copies(grouped).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
 
 
 def sample_rows(df: DataFrame, cols: list[str], k: int, total: int, seed: int,
@@ -106,9 +106,9 @@ def sample_rows(df: DataFrame, cols: list[str], k: int, total: int, seed: int,
         return bottom_k(occurrences(rows, cols, seed), k, total).select(*cols)
     keyed = rows.select(*content_key(cols))
     counts = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"))
-    occ = _expand(counts).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+    occ = expand_copies(counts).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
     chosen = bottom_k(occ, k, total)
-    per_key = _materialise_small(chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_s")))
+    per_key = materialise(chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_s")))
     # per_key holds at most k rows; it is broadcast only under the row bound.
     right = F.broadcast(per_key) if k <= broadcast_limit else per_key
     # Copies of a selected key are identical rows: collapse them to one row per
@@ -189,7 +189,7 @@ def first_k_per_group(occ: DataFrame, group_col: str, quotas: DataFrame) -> Data
             (F.col("_need") - (F.col("_cum") - F.col("_n"))).alias("_need"),
             (F.col("_prefix") * F.lit(2**bits) + F.col("_b")).alias("_prefix"),
         )
-        state = _materialise_small(state)
+        state = materialise(state)
         prefix_expr = prefix_expr * F.lit(2**bits) + bucket
     # Final round: rank the rows of the last bucket exactly.
     last = (
@@ -199,7 +199,7 @@ def first_k_per_group(occ: DataFrame, group_col: str, quotas: DataFrame) -> Data
         .filter(F.col("_r") == F.col("_need"))
         .select(F.col(group_col), *[F.col(c).alias("_cut" + c) for c in order])
     )
-    last = _materialise_small(last)
+    last = materialise(last)
     full_prefix = prefix_expr
     bounds = state.select(F.col(group_col), F.col("_prefix").alias("_last_prefix")).join(last, group_col, "left")
     marked = occ.join(F.broadcast(bounds), group_col, "left").withColumn("_fp", full_prefix)
@@ -219,8 +219,8 @@ def _tuple_le(left, right):
     return (left[0] < right[0]) | ((left[0] == right[0]) & _tuple_le(left[1:], right[1:]))
 
 
-def _materialise_small(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate once and cut its lineage (checkpoint in the shared folder)."""
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute an intermediate once and cut its lineage (checkpoint in the shared folder)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -284,7 +284,7 @@ def stratified_assign(df: DataFrame, cols: list[str], class_col: str, priority:
     identical under any partitioning or row order and repeated rows are
     separate rows.  Returns ``cols`` plus ``split``.
     """
-    occ = _materialise_small(occurrences(df.select(*cols), cols, seed))
+    occ = materialise(occurrences(df.select(*cols), cols, seed))
     counts = df.groupBy(F.col(class_col)).agg(F.count(F.lit(1)).alias("rows"))
     quotas = largest_remainder_quotas(counts, class_col, fraction, priority)
     marked = first_k_per_group(occ, class_col, quotas.select(class_col, "quota"))

@@ -23,12 +23,15 @@ from redscope.operators.labeling import fits_in
 RANGE_COUNT = 1024
 
 
-def order_statistics(df: DataFrame, col: str, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of ``col`` sorted ascending (repeats counted)."""
+def order_statistics(df: DataFrame, col: str, ranks: list[int], weight: str | None = None) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of ``col`` sorted ascending (repeats counted).
+
+    With ``weight``, each row of ``df`` stands for that many equal values.
+    """
     wanted = sorted(set(int(r) for r in ranks))
     if not wanted:
         return {}
-    cells = df.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    cells = df.groupBy(F.col(col).alias("v")).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
     if fits_in(cells, SINGLE_WINDOW_CELL_LIMIT):
         w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
         cum = cells.withColumn("_hi", F.sum("n").over(w)).withColumn("_lo", F.col("_hi") - F.col("n"))
@@ -61,7 +64,8 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int]) -> dict[int, flo
     return out
 
 
-def interpolated_quantiles(df: DataFrame, col: str, probs: list[float], count: int) -> list[float | None]:
+def interpolated_quantiles(df: DataFrame, col: str, probs: list[float], count: int,
+                           weight: str | None = None) -> list[float | None]:
     """Linearly interpolated quantiles of ``col`` over ``count`` values (None when empty)."""
     if count <= 0:
         return [None for _ in probs]
@@ -69,7 +73,7 @@ def interpolated_quantiles(df: DataFrame, col: str, probs: list[float], count: i
     ranks = []
     for pos in positions:
         ranks += [math.floor(pos), math.ceil(pos)]
-    stats = order_statistics(df, col, ranks)
+    stats = order_statistics(df, col, ranks, weight)
     out = []
     for pos in positions:
         lo, hi = math.floor(pos), math.ceil(pos)

@@ -289,38 +289,36 @@ def prepare_stats(spark: SparkSession, data_dir: str, negative_ratio: int = conf
                   max_negatives: int = config.MAX_NEGATIVES) -> DataFrame:
     """Run statistics of sample preparation (one row)."""
     quality.require(negative_ratio >= 1 and max_negatives >= 1, "negative_ratio and max_negatives must be at least 1")
-    raw = tables.auth_log(spark, data_dir)
-    keys_raw = tables.redteam_keys(spark, data_dir)
-    events = quality.accepted_auth(raw)
-    marked = labeling.attach_redteam(events.select(*AUTH_COLUMNS), keys_raw)
-    totals = raw.agg(F.count(F.lit(1)).alias("_all"))
-    counts = marked.agg(
-        F.count(F.lit(1)).alias("scanned"),
-        F.count_if(F.col("is_redteam")).alias("matched"),
-    )
-    unmatched = labeling.key_event_counts(events, keys_raw).agg(
-        F.count_if(F.col("events") == 0).alias("unmatched")
-    )
-    return _stats_row(totals, counts, unmatched, negative_ratio, max_negatives)
-
-
-def _stats_row(totals: DataFrame, counts: DataFrame, unmatched: DataFrame, ratio: int, cap: int) -> DataFrame:
-    one = F.lit(1)
-    row = (
-        totals.withColumn("_one", one)
-        .join(counts.withColumn("_one", one), "_one")
-        .join(unmatched.withColumn("_one", one), "_one")
-    )
-    seen = F.col("scanned") - F.col("matched")
-    sampled = F.least(seen, F.col("matched") * F.lit(int(ratio)), F.lit(int(cap)).cast("bigint"))
-    return row.select(
-        F.col("scanned").cast("bigint").alias("auth_events_scanned"),
-        (F.col("_all") - F.col("scanned")).cast("bigint").alias("rows_rejected"),
-        F.col("matched").cast("bigint").alias("redteam_events_matched"),
-        seen.cast("bigint").alias("normal_events_seen"),
-        sampled.cast("bigint").alias("normal_events_sampled"),
-        (F.col("matched") + sampled).cast("bigint").alias("rows_written"),
-        F.col("unmatched").cast("bigint").alias("redteam_keys_unmatched"),
+    _, counts = rare_rows(tables.auth_log(spark, data_dir), tables.redteam_keys(spark, data_dir))
+    return stats_row(spark, counts, negative_ratio, max_negatives)
+
+
+def rare_rows(raw: DataFrame, keys_raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The rejected and the red-team rows of the log, kept, and the log's preparation counts.
+
+    Both kinds are rare, so one pass over the log writes them, and the counts
+    and the keys' coverage follow from them and the log's number of rows.
+    Rejected rows carry a ``reason``.
+    """
+    marked = labeling.attach_redteam(quality.with_auth_quality(raw), keys_raw)
+    rare = sampling.materialise(marked.filter(F.col("reason").isNotNull() | F.col("is_redteam")))
+    found = rare.agg(F.count("reason").alias("rejected"), F.count_if(F.col("reason").isNull()).alias("matched")).first()
+    coverage = labeling.key_event_counts(rare.filter(F.col("reason").isNull()), keys_raw)
+    unmatched = coverage.agg(F.count_if(F.col("events") == 0).alias("n")).first()["n"]
+    counts = {"scanned": raw.count() - found["rejected"], "rejected": found["rejected"], "matched": found["matched"],
+              "unmatched": unmatched}
+    return rare, counts
+
+
+def stats_row(spark: SparkSession, counts: dict[str, int], ratio: int, cap: int) -> DataFrame:
+    """The run statistics of sample preparation from the counts of ``rare_rows``."""
+    seen = counts["scanned"] - counts["matched"]
+    sampled, _ = sampling.negative_cap(counts["matched"], seen, ratio, cap)
+    return spark.createDataFrame(
+        [(counts["scanned"], counts["rejected"], counts["matched"], seen, sampled, counts["matched"] + sampled,
+          counts["unmatched"])],
+        "auth_events_scanned bigint, rows_rejected bigint, redteam_events_matched bigint, normal_events_seen bigint, "
+        "normal_events_sampled bigint, rows_written bigint, redteam_keys_unmatched bigint",
     )
 
 

@@ -8,7 +8,7 @@ and with natural-prevalence validation and test periods.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redscope import config
@@ -76,29 +76,47 @@ HOST_HISTORY_FEATURES_SQL = _history_sql("source_computer")
 # Unseen entities
 
 
+ENTITY_KINDS = {"user": ["source_user"], "host": ["source_computer"], "pair": ["source_user", "destination_computer"]}
+_ENTITY_COLUMNS = ["source_user", "source_computer", "destination_computer"]
+
+
+def _entity_cells(spark: SparkSession, data_dir: str, later: dict[str, Column] | None = None) -> DataFrame:
+    """Event counts ``pos`` and ``neg`` per (user, host, destination, in_train) and the ``later`` columns.
+
+    The earlier period, ``in_train``, ends at 60 % of the log's time span.  The
+    columns in ``later`` are null there, where only the entities matter.  The
+    log is read twice: for its time range and for the cells, which are kept.
+    """
+    events = quality.accepted_auth(tables.auth_log(spark, data_dir))
+    span = events.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    cut = 0.0 if span["lo"] is None else span["lo"] + 0.6 * (span["hi"] - span["lo"])
+    in_train = F.col("event_time") <= F.lit(cut)
+    labelled = labeling.attach_redteam(events, tables.redteam_keys(spark, data_dir))
+    rows = labelled.select(*_ENTITY_COLUMNS, in_train.alias("in_train"), "is_redteam", *auth_feature_columns())
+    extra = [F.when(~F.col("in_train"), column).alias(name) for name, column in (later or {}).items()]
+    return sampling.materialise(rows.groupBy(*_ENTITY_COLUMNS, "in_train", *extra).agg(
+        F.count_if("is_redteam").alias("pos"), F.count_if(~F.col("is_redteam")).alias("neg")))
+
+
 def unseen_entity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later-period events (and red-team events) whose user, host or user-host pair never appeared in training."""
-    labelled = _labelled(spark, data_dir)
-    r = labelled.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect()[0]
-    cut = r["lo"] + 0.6 * (r["hi"] - r["lo"])
-    is_train = F.col("event_time") <= F.lit(cut)
-    kinds = {"user": ["source_user"], "host": ["source_computer"], "pair": ["source_user", "destination_computer"]}
+    cells = _entity_cells(spark, data_dir)
     parts = []
-    for kind, cols in kinds.items():
-        seen = labelled.filter(is_train).select(*cols).distinct().withColumn("_seen", F.lit(True))
-        # Later events are pre-aggregated per entity, so a hot entity is one row before the join.
-        later = labelled.filter(~is_train).groupBy(*cols).agg(
-            F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_redteam")).alias("_r"))
-        j = later.join(seen, cols, "left")
-        unseen = F.col("_seen").isNull()
-        parts.append(j.agg(
-            F.sum("_n").alias("later_events"), F.sum("_r").alias("later_redteam"),
-            F.sum(F.when(unseen, F.col("_n")).otherwise(0)).alias("unseen_events"),
-            F.sum(F.when(unseen, F.col("_r")).otherwise(0)).alias("unseen_redteam"),
-        ).select(F.lit(kind).alias("kind"), "*"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("kind", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                for c in ["later_events", "later_redteam", "unseen_events", "unseen_redteam"]])
+    for kind, cols in ENTITY_KINDS.items():
+        later = ~F.col("in_train")
+        entities = cells.groupBy(*cols).agg(
+            F.bool_or("in_train").alias("seen"),
+            F.sum(F.when(later, F.col("pos") + F.col("neg"))).alias("events"),
+            F.sum(F.when(later, F.col("pos"))).alias("redteam"))
+        unseen = ~F.col("seen")
+        counts = {
+            "later_events": F.sum("events"), "later_redteam": F.sum("redteam"),
+            "unseen_events": F.sum(F.when(unseen, F.col("events"))),
+            "unseen_redteam": F.sum(F.when(unseen, F.col("redteam"))),
+        }
+        parts.append(entities.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in counts.items()])
+                     .select(F.lit(kind).alias("kind"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def _unseen_sql() -> str:
@@ -137,26 +155,17 @@ def unseen_entity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     before the join to the earlier entities, so a hot account is one row per
     distinct score.  One row per kind and population that holds later events.
     """
-    labelled = _labelled(spark, data_dir)
     card = load_scorecard(tables.feature_weights(spark, data_dir), "auth")
-    entity_cols = ["source_user", "source_computer", "destination_computer"]
-    scored = labelled.select("event_time", "is_redteam", *entity_cols, *auth_feature_columns()).withColumn(
-        "score", card.score())
-    r = scored.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect()[0]
-    if r["lo"] is None:
-        return spark.createDataFrame([], UNSEEN_METRICS_SCHEMA)
-    cut = r["lo"] + 0.6 * (r["hi"] - r["lo"])
-    is_train = F.col("event_time") <= F.lit(cut)
-    kinds = {"user": ["source_user"], "host": ["source_computer"], "pair": ["source_user", "destination_computer"]}
+    scored = _entity_cells(spark, data_dir, {"score": card.score()})
     parts = []
-    for kind, cols in kinds.items():
-        seen = scored.filter(is_train).select(*cols).distinct().withColumn("_seen", F.lit(True))
-        later = ranking.score_cells(scored.filter(~is_train), "score", "is_redteam", by=cols)
+    for kind, cols in ENTITY_KINDS.items():
+        seen = scored.filter("in_train").select(*cols).distinct().withColumn("_seen", F.lit(True))
+        later = scored.filter("NOT in_train").groupBy(*cols, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
         tagged = later.join(seen, cols, "left").withColumn(
             "population", F.when(F.col("_seen").isNull(), F.lit("unseen")).otherwise(F.lit("seen")))
         parts.append(tagged.groupBy("population", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
                      .select(F.lit(kind).alias("kind"), "population", "score", "pos", "neg"))
-    cells = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    cells = sampling.materialise(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     by = ["kind", "population"]
     summary = ranking.ranking_summary(ranking.cumulative_cells(cells, by), by)
     return summary.select(
@@ -169,11 +178,6 @@ def unseen_entity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-UNSEEN_METRICS_SCHEMA = (
-    "kind string, population string, events bigint, redteam bigint, roc_auc double, average_precision double"
-)
-
-
 def _unseen_metrics_sql() -> str:
     def one(kind: str, cond: str) -> str:
         return f"""SELECT '{kind}' AS kind,
@@ -216,16 +220,19 @@ UNSEEN_ENTITY_METRICS_SQL = _unseen_metrics_sql()
 # Periods before sampling
 
 
-def log_period_bounds(labelled: DataFrame) -> tuple[float | None, float | None, int | None]:
+def _time_counts(labelled: DataFrame) -> DataFrame:
+    """Rows and red-team rows per distinct event time, kept: periods, bounds and class counts follow from them."""
+    return sampling.materialise(labelled.groupBy("event_time").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_redteam").alias("redteam")))
+
+
+def log_period_bounds(times: DataFrame) -> tuple[float | None, float | None, int | None]:
     """(a, b, last): interpolated 0.50 / 0.75 red-team time quantiles and the last red-team time."""
-    head = labelled.agg(
-        F.max(F.when(F.col("is_redteam"), F.col("event_time"))).alias("last"),
-        F.count_if(F.col("is_redteam")).alias("positives"),
-    ).collect()[0]
+    positives = times.filter("redteam > 0")
+    head = positives.agg(F.max("event_time").alias("last"), F.sum("redteam").alias("positives")).first()
     if head["last"] is None:
         return None, None, None
-    a, b = splits.interpolated_quantiles(labelled.filter(F.col("is_redteam")), "event_time", [0.5, 0.75],
-                                         head["positives"])
+    a, b = splits.interpolated_quantiles(positives, "event_time", [0.5, 0.75], head["positives"], weight="redteam")
     return a, b, int(head["last"])
 
 
@@ -237,15 +244,15 @@ def _period(a: float, b: float, last: int):
 
 def period_before_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, classes and time range of the train / validation / test / after periods of the full log."""
-    labelled = _labelled(spark, data_dir)
-    a, b, last = log_period_bounds(labelled)
+    times = _time_counts(_labelled(spark, data_dir))
+    a, b, last = log_period_bounds(times)
     names = spark.createDataFrame([(p,) for p in PERIODS], "period string")
     if last is None:
         counts = spark.createDataFrame([], "period string, rows bigint, redteam bigint, min_event_time bigint, "
                                            "max_event_time bigint")
     else:
-        counts = labelled.groupBy(_period(a, b, last).alias("period")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_redteam")).alias("redteam"),
+        counts = times.groupBy(_period(a, b, last).alias("period")).agg(
+            F.sum("rows").alias("rows"), F.sum("redteam").alias("redteam"),
             F.min("event_time").alias("min_event_time"), F.max("event_time").alias("max_event_time"))
     j = names.join(counts, "period", "left")
     rows_c = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
@@ -274,39 +281,39 @@ FROM names n LEFT JOIN c USING (period)
 def train_period_negative_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                  negative_ratio: int = config.NEGATIVE_RATIO,
                                  max_negatives: int = config.MAX_NEGATIVES, seed: int = config.SEED) -> DataFrame:
-    """Sample normal events only inside the training period; validation and test keep every row."""
+    """Sample normal events only inside the training period; validation and test keep every row.
+
+    The rows are written below ``output_dir``, one folder for each period.
+    """
     quality.require(negative_ratio >= 1 and max_negatives >= 1, "negative_ratio and max_negatives must be at least 1")
+    out = output_dir or config.fresh_work_dir(spark, "period-sample")
+    sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_LOG))
     labelled = _labelled(spark, data_dir)
-    a, b, last = log_period_bounds(labelled)
+    times = _time_counts(labelled)
+    a, b, last = log_period_bounds(times)
     quality.require(last is not None, "no event matches a red-team key")
+    counts = {r["period"]: r for r in times.groupBy(_period(a, b, last).alias("period")).agg(
+        F.sum("rows").alias("rows"), F.sum("redteam").alias("redteam")).collect()}
     periodised = labelled.withColumn("period", _period(a, b, last)).filter(F.col("period") != "after")
-    counts = {(r["period"], r["is_redteam"]): int(r["n"]) for r in
-              periodised.groupBy("period", "is_redteam").agg(F.count(F.lit(1)).alias("n")).collect()}
-    train_pos = counts.get(("train", True), 0)
-    train_neg = counts.get(("train", False), 0)
-    k = min(train_neg, negative_ratio * train_pos, max_negatives)
+    train_pos = int(counts["train"]["redteam"])
+    train_neg = int(counts["train"]["rows"]) - train_pos
+    k, _ = sampling.negative_cap(train_pos, train_neg, negative_ratio, max_negatives)
     cols = AUTH_COLUMNS + ["event_time"]
-    normals = periodised.filter((F.col("period") == "train") & ~F.col("is_redteam")).select(*cols)
-    sampled = sampling.sample_rows(normals, cols, k, train_neg, seed)
-    train = periodised.filter((F.col("period") == "train") & F.col("is_redteam")).select(*cols, "is_redteam") \
-        .unionByName(sampled.withColumn("is_redteam", F.lit(False)))
-    out = output_dir or config.fresh_work_dir(spark, "period-sample")
-    sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_LOG))
-    feats = ["time", *[c for c in auth_feature_columns()], F.when(F.col("is_redteam"), "redteam")
-             .otherwise("normal").alias("redteam")]
-    sinks.write_table(train.select(*feats), f"{out}/train")
-    for p in ("validation", "test"):
-        sinks.write_table(periodised.filter(F.col("period") == p).select(*feats), f"{out}/{p}")
-    rows = []
-    for p in ("train", "validation", "test"):
-        written = spark.read.parquet(f"{out}/{p}").agg(
-            F.count(F.lit(1)).alias("rows_out"), F.count_if(F.col("redteam") == "redteam").alias("redteam_out"))
-        rows.append(written.select(
-            F.lit(p).alias("period"),
-            F.lit(counts.get((p, True), 0) + counts.get((p, False), 0)).cast("bigint").alias("rows_in"),
-            F.col("rows_out").cast("bigint"), F.col("redteam_out").cast("bigint"),
-            (F.col("rows_out") - F.col("redteam_out")).cast("bigint").alias("normal_out")))
-    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+    sampled_from = (F.col("period") == "train") & ~F.col("is_redteam")
+    sampled = sampling.sample_rows(periodised.filter(sampled_from).select(*cols), cols, k, train_neg, seed)
+    rows = periodised.filter(~sampled_from).select(*cols, "is_redteam", "period").unionByName(
+        sampled.select(*cols, F.lit(False).alias("is_redteam"), F.lit("train").alias("period")))
+    label = F.when(F.col("is_redteam"), "redteam").otherwise("normal").alias("redteam")
+    sinks.write_table(rows.select("time", *auth_feature_columns(), label, "period"), out, partition_by=["period"])
+    rows_in = F.create_map(*[F.lit(x) for p in ("train", "validation", "test")
+                             for x in (p, int(counts[p]["rows"]) if p in counts else 0)])
+    written = spark.read.parquet(out).groupBy("period").agg(
+        F.count(F.lit(1)).alias("rows_out"), F.count_if(F.col("redteam") == "redteam").alias("redteam_out"))
+    names = spark.createDataFrame([("train",), ("validation",), ("test",)], "period string")
+    n_out, redteam_out = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows_out", "redteam_out"))
+    return names.join(written, "period", "left").select(
+        "period", rows_in[F.col("period")].cast("bigint").alias("rows_in"), n_out.alias("rows_out"),
+        redteam_out.alias("redteam_out"), (n_out - redteam_out).alias("normal_out"))
 
 
 # ---------------------------------------------------------------------------

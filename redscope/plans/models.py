@@ -102,7 +102,7 @@ def fit_auth_holdout(spark: SparkSession, data_dir: str, seed: int = config.SEED
     """Validate, split 75/25 and fit; returns (model, train, test, rejected)."""
     accepted, rejected = split_auth_rows(tables.auth_sample(spark, data_dir), require_time)
     _holdout_gates(_class_counts(accepted, "redteam"), ("normal", "redteam"), config.TEST_FRACTION)
-    split = sampling._materialise_small(
+    split = sampling.materialise(
         sampling.stratified_assign(accepted.select(*AUTH_SAMPLE_COLUMNS), list(AUTH_SAMPLE_COLUMNS), "redteam",
                                    ["redteam", "normal"], config.TEST_FRACTION, seed)
     )
@@ -238,7 +238,11 @@ def importance_table(model, spark: SparkSession) -> DataFrame:
 
 def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float = config.TARGET_RECALL,
                         model_path: str | None = None, artifact_path: str | None = None) -> DataFrame:
-    """Fit on the train window, pick the threshold on validation, report once on test."""
+    """Fit on the train window, pick the threshold on validation, report once on test.
+
+    The artifact holds the evaluation records of validation and test at the
+    threshold, and of test at 0.5, beside windows, counts and limitations.
+    """
     if not (0.0 < target_recall <= 1.0):
         raise ValueError("target_recall must be in (0, 1]")
     model_path = _out(spark, model_path, "auth-temporal-model")
@@ -258,7 +262,7 @@ def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float
     labelled = accepted.filter(F.col("t") <= F.lit(last))
     a, b = splits.interpolated_quantiles(accepted.filter(F.col("redteam") == "redteam"), "t", [0.5, 0.75],
                                          head["positives"])
-    windowed = sampling._materialise_small(labelled.withColumn("window", splits.window_label(F.col("t"), a, b)))
+    windowed = sampling.materialise(labelled.withColumn("window", splits.window_label(F.col("t"), a, b)))
     counts = {
         (r["window"], r["redteam"]): int(r["n"])
         for r in windowed.groupBy("window", "redteam").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -271,26 +275,22 @@ def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float
     evaluated = logistic.positive_probability(
         model, windowed.filter(F.col("window") != "train"), "score"
     ).withColumn("y", F.col("redteam") == "redteam")
-    cells = ranking.score_cells(evaluated, "score", "y", ["window"])
-    val_cum = ranking.cumulative_cells(cells.filter(F.col("window") == "validation").drop("window"))
-    chosen = ranking.threshold_for_recall(val_cum, target_recall).collect()[0]
-    selected = chosen["selected_threshold"]
-    test_cells = cells.filter(F.col("window") == "test").drop("window")
-    at_sel = ranking.confusion_from_cells(test_cells, F.lit(selected).cast("double")).collect()[0]
-    at_half = ranking.confusion_from_cells(test_cells, config.DEFAULT_THRESHOLD).collect()[0]
-
-    def pr(c):
-        tp, fp, fn = c["true_positives"] or 0, c["false_positives"] or 0, c["false_negatives"] or 0
-        return (tp / (tp + fp) if tp + fp else 0.0), (tp / (tp + fn) if tp + fn else 0.0)
-
-    p_sel, r_sel = pr(at_sel)
-    p_half, r_half = pr(at_half)
+    cells = sampling.materialise(ranking.score_cells(evaluated, "score", "y", ["window"]))
+    validation, test = (cells.filter(F.col("window") == w).drop("window") for w in ("validation", "test"))
+    chosen = ranking.threshold_for_recall(ranking.cumulative_cells(validation), target_recall).first()
+    selected = float(chosen["selected_threshold"])
+    records = {
+        "validation": ranking.metric_bundle(validation, selected).first().asDict(),
+        "test": ranking.metric_bundle(test, selected).first().asDict(),
+        "test_at_half": ranking.metric_bundle(test, config.DEFAULT_THRESHOLD).first().asDict(),
+    }
     row = (
         last, int(labelled.count()), float(a), float(b),
         counts[("train", "normal")] + counts[("train", "redteam")], counts[("train", "redteam")],
         counts[("validation", "normal")] + counts[("validation", "redteam")], counts[("validation", "redteam")],
         counts[("test", "normal")] + counts[("test", "redteam")], counts[("test", "redteam")],
-        None if selected is None else float(selected), chosen["achieved_recall"], p_sel, r_sel, p_half, r_half,
+        selected, chosen["achieved_recall"],
+        *[records[r][f"redteam_{m}"] for r in ("test", "test_at_half") for m in ("precision", "recall")],
     )
     schema = (
         "last_redteam_time double, labelled_rows bigint, train_boundary double, validation_boundary double, "
@@ -305,8 +305,8 @@ def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float
         F.struct("last_redteam_time", "labelled_rows", "train_boundary", "validation_boundary").alias("windows"),
         F.struct("train_rows", "train_redteam", "validation_rows", "validation_redteam", "test_rows",
                  "test_redteam").alias("counts"),
-        F.struct("validation_recall", "test_precision", "test_recall", "test_precision_at_half",
-                 "test_recall_at_half").alias("metrics"),
+        F.struct(*[F.struct(*[F.lit(v).alias(name) for name, v in record.items()]).alias(part)
+                   for part, record in records.items()]).alias("metrics"),
         F.array(*[F.lit(x) for x in THRESHOLD_LIMITATIONS]).alias("limitations"),
     )
     sinks.write_document(artifact, artifact_path)
@@ -414,7 +414,7 @@ def split_alert_rows(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fit_alert_holdout(spark: SparkSession, data_dir: str, seed: int = config.SEED) -> tuple:
     trainable, rejected = split_alert_rows(tables.alert_queue(spark, data_dir))
     _holdout_gates(_class_counts(trainable, "disposition"), ("benign", "actionable"), config.TEST_FRACTION, 5)
-    split = sampling._materialise_small(
+    split = sampling.materialise(
         sampling.stratified_assign(trainable, ALERT_COLUMNS, "disposition", ["actionable", "benign"],
                                    config.TEST_FRACTION, seed)
     )
@@ -480,7 +480,7 @@ def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: st
 
     accepted, _ = split_auth_rows(tables.auth_sample(spark, data_dir))
     _holdout_gates(_class_counts(accepted, "redteam"), ("normal", "redteam"), config.TEST_FRACTION)
-    split = sampling._materialise_small(
+    split = sampling.materialise(
         sampling.stratified_assign(accepted.select(*AUTH_SAMPLE_COLUMNS), list(AUTH_SAMPLE_COLUMNS), "redteam",
                                    ["redteam", "normal"], config.TEST_FRACTION, config.SEED)
     )
@@ -550,7 +550,7 @@ def full_log_training(spark: SparkSession, data_dir: str, model_path: str | None
     cells = counts.select(*feats, F.lit(1.0).alias("_y"), F.col("redteam").alias("_n")).unionByName(
         counts.select(*feats, F.lit(0.0).alias("_y"), F.col("normal").alias("_n"))
     ).filter(F.col("_n") > 0)
-    cells = sampling._materialise_small(cells)
+    cells = sampling.materialise(cells)
     model = logistic.fit_on_cells(cells, AUTH_SPEC)
     path = _out(spark, model_path, "full-log-model")
     sinks.ensure_distinct_paths(path, tables.table_path(data_dir, tables.AUTH_LOG))

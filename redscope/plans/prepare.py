@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from redscope import config
 from redscope.functions.features import auth_feature_columns, day_index
 from redscope.operators import labeling, quality, sampling
+from redscope.plans import auth_log as log_jobs
 from redscope.plans.sql_fragments import LABELLED_CTE
 from redscope.schemas import AUTH_COLUMNS
 from redscope.sources import sinks, tables
@@ -71,30 +72,19 @@ def prepare_sample(raw: DataFrame, keys_raw: DataFrame, output_dir: str, negativ
     quality.require(negative_ratio >= 1 and max_negatives >= 1, "negative_ratio and max_negatives must be at least 1")
     sinks.ensure_distinct_paths(output_dir, *inputs)
     spark = raw.sparkSession
-    events = quality.accepted_auth(raw)
-    # The key match is a map-side broadcast join, so each pass below rescans
-    # the log instead of materialising a labelled copy of it.
-    marked = labeling.attach_redteam(events, keys_raw)
-    head = raw.agg(F.count(F.lit(1)).alias("all")).collect()[0]
-    counts = marked.agg(F.count(F.lit(1)).alias("scanned"), F.count_if("is_redteam").alias("matched")).collect()[0]
-    scanned, matched = int(counts["scanned"]), int(counts["matched"])
-    quality.require(matched > 0, "no authentication event matches a red-team key")
-    seen = scanned - matched
-    k, _ = sampling.negative_cap(matched, seen, negative_ratio, max_negatives)
+    rare, counts = log_jobs.rare_rows(raw, keys_raw)
+    quality.require(counts["matched"] > 0, "no authentication event matches a red-team key")
+    seen = counts["scanned"] - counts["matched"]
+    k, _ = sampling.negative_cap(counts["matched"], seen, negative_ratio, max_negatives)
     cols = AUTH_COLUMNS + ["event_time"]
-    normals = marked.filter(~F.col("is_redteam")).select(*cols)
+    normals = labeling.non_matching_events(quality.accepted_auth(raw), keys_raw).select(*cols)
     sampled = sampling.sample_rows(normals, cols, k, seen, seed)
-    positives = marked.filter(F.col("is_redteam")).select(*cols)
+    positives = rare.filter(F.col("reason").isNull()).select(*cols)
     rows = positives.withColumn("redteam", F.lit("redteam")).unionByName(sampled.withColumn("redteam", F.lit("normal")))
     sample = rows.select("time", *auth_feature_columns(), "redteam")
     sinks.write_table(sample, f"{output_dir}/sample", mode="overwrite")
-    sinks.write_table(quality.rejected_auth(raw), f"{output_dir}/quarantine", mode="overwrite")
-    unmatched = labeling.key_event_counts(events, keys_raw).agg(F.count_if(F.col("events") == 0).alias("u")).collect()[0]
-    stats = spark.createDataFrame(
-        [(scanned, int(head["all"]) - scanned, matched, seen, k, matched + k, int(unmatched["u"]))],
-        "auth_events_scanned bigint, rows_rejected bigint, redteam_events_matched bigint, normal_events_seen bigint, "
-        "normal_events_sampled bigint, rows_written bigint, redteam_keys_unmatched bigint",
-    )
+    sinks.write_table(quality.rejected_auth(rare), f"{output_dir}/quarantine", mode="overwrite")
+    stats = log_jobs.stats_row(spark, counts, negative_ratio, max_negatives)
     sinks.write_document(stats, f"{output_dir}/stats", mode="overwrite")
     return stats
 

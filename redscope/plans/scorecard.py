@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redscope import config
-from redscope.functions.hashing import poisson_one, seeded_uniform
+from redscope.functions.hashing import poisson_counts
 from redscope.functions.scorecard import load_scorecard
 from redscope.operators import ranking, sampling
 from redscope.plans import auth_log as log_jobs
@@ -475,21 +475,19 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, replicates: i
                                seed: int = config.SEED) -> DataFrame:
     """Poisson-bootstrap 95 % intervals of ROC-AUC and average precision.
 
-    Every row occurrence gets an independent Poisson(1) weight per replicate,
-    drawn from (seed, content, occurrence, replicate), so the replicates do
-    not depend on partitioning.  Weighted rows are collapsed to score cells
-    per replicate before the cumulative windows (one window per replicate).
+    In each replicate every row has an independent Poisson(1) weight.  Only
+    the weights' sums per score and class matter, and the sum over n rows is a
+    Poisson(n) count.  It is drawn once per score cell from (seed, score,
+    class), so the work depends on the distinct scores, not on the rows, and
+    the replicates do not depend on partitioning.
     """
-    card = _card(spark, data_dir)
-    base = sample_jobs.labelled_sample(spark, data_dir).select(*AUTH_SAMPLE_COLUMNS)
-    occ = sampling.occurrences(base, AUTH_SAMPLE_COLUMNS, seed).withColumn("score", card.score()).withColumn(
-        "y", F.col("redteam") == "redteam")
-    reps = occ.select("score", "y", "_h1", "_h2", "_occ",
-                      F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    weight = poisson_one(seeded_uniform(seed, "_h1", "_h2", "_occ", "replicate"))
-    cells = ranking.score_cells(reps.withColumn("w", weight), "score", "y", ["replicate"], weight=F.col("w"))
-    per_rep = ranking.ranking_summary(ranking.cumulative_cells(cells, ["replicate"]), ["replicate"])
-    point = ranking.ranking_summary(ranking.cumulative_cells(_cells(spark, data_dir)))
+    cells = sampling.materialise(_cells(spark, data_dir))
+    weights = poisson_counts(replicates)
+    pos, neg = (weights(F.xxhash64(F.lit(seed), "score", F.lit(c)), F.col(c).cast("bigint")).alias(c) for c in ("pos", "neg"))
+    drawn = cells.select("score", pos, neg).select("score", F.posexplode(F.arrays_zip("pos", "neg")).alias("replicate", "w"))
+    reps = sampling.materialise(drawn.select("replicate", "score", "w.pos", "w.neg"))
+    per_rep = ranking.ranking_summary(ranking.cumulative_cells(reps, ["replicate"]), ["replicate"])
+    point = ranking.ranking_summary(ranking.cumulative_cells(cells))
     intervals = per_rep.agg(
         F.percentile("roc_auc", [0.025, 0.975]).alias("auc_q"),
         F.percentile("average_precision", [0.025, 0.975]).alias("ap_q"),

@@ -5,14 +5,14 @@ query writes through a checkpointed sink, so a restart resumes after the last
 committed micro-batch and never loses or doubles an event:
 
 * row-wise jobs (featurise + score, label) use the exactly-once file sink;
-* running counters write one partial-aggregate partition per micro-batch id
-  (a replayed batch overwrites its own partition), and the state is their
-  sum, so late or out-of-order rows still count in the right group;
-* the bounded uniform sample keeps, per distinct row content, how many copies
-  have arrived (Spark-managed keyed state, grouped into hash buckets so the
-  Python state function runs per bucket), so every occurrence gets the same
-  seeded uniform as in the batch draw; the k smallest are merged per
-  micro-batch into a state table versioned by batch id.
+* running counters add each micro-batch to the version of their state table
+  that the batch before it wrote, so a replayed batch counts once and late or
+  out-of-order rows still count in the right group;
+* the bounded uniform sample counts the copies of each distinct row in a
+  streaming aggregation, so every occurrence gets the same seeded uniform as in
+  the batch draw; the k smallest are merged per micro-batch into a state table.
+
+State tables have two folders that the batches overwrite in turn.
 
 ``run_available`` drives a query to the end of the currently available input
 (``trigger(availableNow=True)``); a continuously running deployment uses a
@@ -21,13 +21,11 @@ processing-time trigger with the same code.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from redscope import config
 from redscope.functions.features import auth_feature_columns, hour_start
@@ -78,21 +76,20 @@ FROM (SELECT alert_id, created_at, {alert_score_sql('s')} AS p FROM alert_queue
 # Sources and drivers
 
 
-def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema,
+                max_files: int = config.STREAM_FILES_PER_BATCH) -> DataFrame:
     """A stream of rows from Parquet files, or folders of part files, named like ``pattern`` in ``source_dir``."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}*")
 
 
 def auth_stream(spark: SparkSession, source_dir: str, pattern: str = "auth_log.parquet",
-                max_files: int | None = None) -> DataFrame:
+                max_files: int = config.STREAM_FILES_PER_BATCH) -> DataFrame:
     return file_stream(spark, source_dir, pattern, AUTH_RAW, max_files)
 
 
 def alert_stream(spark: SparkSession, source_dir: str, pattern: str = "alert_queue.parquet",
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int = config.STREAM_FILES_PER_BATCH) -> DataFrame:
     return file_stream(spark, source_dir, pattern, ALERT, max_files)
 
 
@@ -111,8 +108,9 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool =
     return writer.start(path)
 
 
-def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True):
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True,
+                mode: str = "append"):
+    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(mode)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -181,43 +179,62 @@ def stream_triage_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 # ---------------------------------------------------------------------------
-# Per-batch partial aggregates
-
-
-def _partial_writer(state_dir: str, build: Callable[[DataFrame], DataFrame]):
-    """foreachBatch function writing ``build(batch)`` to ``state_dir/batch=<id>`` (replays overwrite)."""
+# State tables
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
 
-    return write
+def _write_version(rows: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Write the state after a batch over the one of the batch before last."""
+    rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{state_dir}/version={batch_id % 2}")
 
 
-def _read_partials(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
+def _read_version(spark: SparkSession, state_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest state, or the newest that a batch older than ``before`` wrote; no rows when there is none."""
     try:
-        return spark.read.schema(schema).parquet(state_dir)
+        versions = spark.read.schema(f"{schema}, batch bigint, version int").parquet(state_dir)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)  # no batch has arrived yet
+    older = versions if before is None else versions.filter(F.col("batch") < before)
+    newest = older.agg(F.max(F.struct("batch", "version")).alias("at")).first()["at"]
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    # Only this version's folder is read, as the other one may be overwritten meanwhile.
+    return spark.read.schema(schema).parquet(f"{state_dir}/version={newest['version']}")
+
+
+def _running_sums(state_dir: str, keys: str, sums: str, build: Callable[[DataFrame], DataFrame]):
+    """foreachBatch function that adds ``build(batch)`` to the state's ``sums`` per ``keys`` (both typed column lists)."""
+    schema = f"{keys}, {sums}" if keys else sums
+    names, added = ([c.split()[0] for c in part.split(", ") if c] for part in (keys, sums))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = _read_version(batch.sparkSession, state_dir, schema, before=batch_id)
+        rows = before.unionByName(build(batch).select(*names, *added))
+        _write_version(rows.groupBy(*names).agg(*[F.sum(c).alias(c) for c in added]), state_dir, batch_id)
+
+    return write
+
+
+COUNTER_SUMS = "scanned bigint, matched bigint, rejected bigint"
+VOLUME_KEYS, VOLUME_SUMS = "day date, triage_recommendation string", "alerts bigint, untriaged bigint"
+HOURLY_KEYS, HOURLY_SUMS = "hour_start bigint", "events bigint, alerts bigint"
 
 
 def start_prepare_counters(raw_stream: DataFrame, keys_raw: DataFrame, out: str, available_now: bool = True) -> list:
     def build(batch: DataFrame) -> DataFrame:
-        q = quality.with_auth_quality(batch)
-        accepted = q.filter(F.col("reason").isNull()).select(*AUTH_COLUMNS)
-        marked = labeling.attach_redteam(accepted, keys_raw)
-        matched = marked.agg(F.count(F.lit(1)).alias("scanned"), F.count_if("is_redteam").alias("matched"))
-        rejected = q.agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        return matched.withColumn("_one", F.lit(1)).join(rejected.withColumn("_one", F.lit(1)), "_one").drop("_one")
+        marked = labeling.attach_redteam(quality.with_auth_quality(batch), keys_raw)
+        accepted = F.col("reason").isNull()
+        return marked.agg(F.count_if(accepted).alias("scanned"), F.count_if(accepted & F.col("is_redteam")).alias("matched"),
+                          F.count_if(~accepted).alias("rejected"))
 
-    return [_batch_sink(raw_stream, _partial_writer(f"{out}/counters", build), f"{out}/_checkpoints/counters",
-                        available_now)]
+    return [_batch_sink(raw_stream, _running_sums(f"{out}/counters", "", COUNTER_SUMS, build),
+                        f"{out}/_checkpoints/counters", available_now)]
 
 
 def prepare_counters_state(spark: SparkSession, out: str) -> DataFrame:
-    parts = _read_partials(spark, f"{out}/counters", "scanned bigint, matched bigint, rejected bigint, batch bigint")
-    row = parts.agg(F.sum("scanned").alias("s"), F.sum("matched").alias("m"), F.sum("rejected").alias("r"))
+    state = _read_version(spark, f"{out}/counters", COUNTER_SUMS)
+    row = state.agg(F.sum("scanned").alias("s"), F.sum("matched").alias("m"), F.sum("rejected").alias("r"))
     return row.select(
         F.coalesce("s", F.lit(0)).cast("bigint").alias("auth_events_scanned"),
         F.coalesce("r", F.lit(0)).cast("bigint").alias("rows_rejected"),
@@ -241,14 +258,12 @@ def start_alert_volume(alerts: DataFrame, weights: DataFrame, out: str, availabl
     def build(batch: DataFrame) -> DataFrame:
         return volume_per_day(batch.withColumn("actionable_probability", card.score()))
 
-    return [_batch_sink(alerts, _partial_writer(f"{out}/volume", build), f"{out}/_checkpoints/volume", available_now)]
+    return [_batch_sink(alerts, _running_sums(f"{out}/volume", VOLUME_KEYS, VOLUME_SUMS, build),
+                        f"{out}/_checkpoints/volume", available_now)]
 
 
 def alert_volume_state(spark: SparkSession, out: str) -> DataFrame:
-    parts = _read_partials(spark, f"{out}/volume",
-                           "day date, triage_recommendation string, alerts bigint, untriaged bigint, batch bigint")
-    return parts.groupBy("day", "triage_recommendation").agg(
-        F.sum("alerts").cast("bigint").alias("alerts"), F.sum("untriaged").cast("bigint").alias("untriaged"))
+    return _read_version(spark, f"{out}/volume", f"{VOLUME_KEYS}, {VOLUME_SUMS}")
 
 
 def stream_alert_volume_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -269,14 +284,12 @@ def start_hourly_alerts(raw_stream: DataFrame, weights: DataFrame, out: str, thr
         flagged = ~F.isnan("score") & (F.col("score") >= F.lit(float(threshold)))
         return scored.groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"), F.count_if(flagged).alias("alerts"))
 
-    return [_batch_sink(raw_stream, _partial_writer(f"{out}/hourly", build), f"{out}/_checkpoints/hourly",
-                        available_now)]
+    return [_batch_sink(raw_stream, _running_sums(f"{out}/hourly", HOURLY_KEYS, HOURLY_SUMS, build),
+                        f"{out}/_checkpoints/hourly", available_now)]
 
 
 def hourly_alert_state(spark: SparkSession, out: str) -> DataFrame:
-    parts = _read_partials(spark, f"{out}/hourly", "hour_start bigint, events bigint, alerts bigint, batch bigint")
-    return parts.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
-                                           F.sum("alerts").cast("bigint").alias("alerts"))
+    return _read_version(spark, f"{out}/hourly", f"{HOURLY_KEYS}, {HOURLY_SUMS}")
 
 
 def stream_alert_volume_hourly(spark: SparkSession, data_dir: str, threshold: float = config.DEFAULT_THRESHOLD,
@@ -292,157 +305,50 @@ def stream_alert_volume_hourly(spark: SparkSession, data_dir: str, threshold: fl
 # Bounded uniform sample
 
 
-_COUNT_OUTPUT = ", ".join(f"{c} string" for c in AUTH_COLUMNS) + ", _h1 bigint, _h2 bigint, _start bigint, _m bigint"
-
-# Keyed state of the copy counter: per hash bucket, the sorted 128-bit content
-# keys seen so far (16 bytes each) and their copy counts (little-endian int64).
-_COUNT_STATE = "keys binary, seen binary"
-
-
-def _copy_counter(columns: list[str]):
-    """Keyed-state function over one hash bucket of row contents.
-
-    The state holds, for every content of the bucket seen in earlier
-    micro-batches, how many copies arrived.  For each content in this batch it
-    emits one row with the content, its key, the first new occurrence index
-    (``_start``) and the number of new copies (``_m``), and adds the new
-    copies to the state.  The work on a bucket is vectorised numpy over the
-    16-byte keys, so the Python cost is per bucket, not per row.
-
-    Built as a closure so executors receive it by value and need no import of
-    this package.
-    """
-    import numpy as np
-
-    def count(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = [c for c in chunks if len(c)]
-        if not parts:
-            return
-        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        pairs = np.empty((len(batch), 2), dtype="<i8")
-        pairs[:, 0] = batch["_h1"].to_numpy()
-        pairs[:, 1] = batch["_h2"].to_numpy()
-        keys, first, arrived = np.unique(pairs.view("V16").ravel(), return_index=True, return_counts=True)
-        if state.exists:
-            known_keys = np.frombuffer(state.get[0], "V16")
-            known_seen = np.frombuffer(state.get[1], "<i8")
-        else:
-            known_keys = np.empty(0, "V16")
-            known_seen = np.empty(0, "<i8")
-        pos = np.searchsorted(known_keys, keys)
-        found = pos < len(known_keys)
-        found[found] = known_keys[pos[found]] == keys[found]
-        start = np.zeros(len(keys), dtype="<i8")
-        start[found] = known_seen[pos[found]]
-        merged_keys = np.concatenate([known_keys, keys])
-        merged_seen = np.concatenate([known_seen, start + arrived])
-        # A key present in both keeps its new total (the later entry).
-        order = np.argsort(merged_keys, kind="stable")
-        merged_keys, merged_seen = merged_keys[order], merged_seen[order]
-        last = np.ones(len(merged_keys), dtype=bool)
-        last[:-1] = merged_keys[1:] != merged_keys[:-1]
-        state.update((merged_keys[last].tobytes(), merged_seen[last].tobytes()))
-        out = batch.iloc[first][columns].reset_index(drop=True)
-        out["_h1"] = pairs[first, 0]
-        out["_h2"] = pairs[first, 1]
-        out["_start"] = start
-        out["_m"] = arrived.astype("int64")
-        yield out
-
-    return count
-
-
-def _expand_range(df: DataFrame) -> DataFrame:
-    """Occurrence rows for index ranges [_start, _start + _m).
-
-    Ranges up to one chunk expand in place; a hot content is first cut into
-    chunks that are spread over tasks, so no task expands the whole range.
-    """
-    chunk = sampling.EXPAND_CHUNK
-    small = df.filter(F.col("_m") <= chunk).withColumn(
-        "_occ", F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_m") - 1)))
-    spread = (
-        df.filter(F.col("_m") > chunk)
-        .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_m") / F.lit(chunk)) - 1)))
-        .repartition("_h1", "_c")
-    )
-    big = spread.withColumn(
-        "_occ",
-        F.explode(F.sequence(F.col("_start") + F.col("_c") * chunk,
-                             F.col("_start") + F.least(F.col("_m"), (F.col("_c") + 1) * chunk) - 1)),
-    ).drop("_c")
-    return small.unionByName(big).drop("_start", "_m")
+_SAMPLE_COLUMNS = [*AUTH_COLUMNS, "_h1", "_h2", "_occ", "_u"]
+_SAMPLE_STATE = ", ".join(f"{c} string" for c in AUTH_COLUMNS) + ", _h1 bigint, _h2 bigint, _occ bigint, _u double"
 
 
 def start_negative_sample(raw_stream: DataFrame, keys_raw: DataFrame, out: str, k: int, seed: int,
-                          available_now: bool = True, state_buckets: int = config.STREAM_STATE_BUCKETS) -> list:
+                          available_now: bool = True) -> list:
     """Start the bounded-sample query.
 
-    Copy counts are keyed by ``state_buckets`` hash buckets of the content
-    key.  More buckets keep each bucket's state small (a micro-batch rewrites
-    the state of every bucket it touches); fewer buckets amortise the Python
-    call over more contents.  About one bucket per ten thousand distinct
-    normal events of the whole log balances the two.
+    Spark's state store holds one row for each distinct normal event, with the
+    copies that have arrived.  A micro-batch brings the new count of every
+    event it touches; all occurrences of those events are drawn again, which
+    gives the ones already in the sample the same numbers as before.
     """
     events = quality.accepted_auth(raw_stream).select(*AUTH_COLUMNS)
     normals = labeling.non_matching_events(events, keys_raw)
-    keyed = normals.select(*AUTH_COLUMNS, *content_key(AUTH_COLUMNS))
-    bucketed = keyed.withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(int(state_buckets))))
-    ranges = bucketed.groupBy("_bucket").applyInPandasWithState(
-        _copy_counter(list(AUTH_COLUMNS)), _COUNT_OUTPUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    copies = normals.groupBy(*AUTH_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
     state_dir = f"{out}/sample"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The range rows are reused by two actions; keeping them avoids running the state function twice.
-        ranges = batch.persist()
+        # Several actions use the counts; keeping them avoids updating the state store again.
+        counts = batch.persist()
         try:
-            arrived = ranges.agg(F.sum("_m")).first()[0] or 0
-            occ = _expand_range(ranges).withColumn("_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
-            cols = AUTH_COLUMNS + ["_h1", "_h2", "_occ", "_u"]
-            previous = _latest_sample(spark, state_dir, before=batch_id)
-            pool = occ.select(*cols)
-            held = 0
-            if previous is not None:
-                pool = pool.unionByName(previous.select(*cols))
-                held = previous.count()
+            before = _read_version(batch.sparkSession, state_dir, _SAMPLE_STATE, before=batch_id)
+            drawn = sampling.expand_copies(counts.select(*AUTH_COLUMNS, *content_key(AUTH_COLUMNS), "_m")).withColumn(
+                "_u", seeded_uniform(seed, "_h1", "_h2", "_occ"))
+            pool = drawn.select(*_SAMPLE_COLUMNS).unionByName(before).distinct()
+            most = (counts.agg(F.sum("_m")).first()[0] or 0) + before.count()
             # bottom_k keeps only rows under a cut-off before it materialises anything.
-            kept = sampling.bottom_k(pool, k, arrived + held)
-            kept.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+            _write_version(sampling.bottom_k(pool, k, most), state_dir, batch_id)
         finally:
-            ranges.unpersist()
+            counts.unpersist()
 
-    return [_batch_sink(ranges, merge, f"{out}/_checkpoints/sample", available_now)]
-
-
-def _latest_sample(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The sample state of the newest committed batch (older than ``before`` when given)."""
-    try:
-        versions = spark.read.parquet(state_dir).select("batch").distinct().collect()
-    except AnalysisException:
-        return None
-    ids = [int(r["batch"]) for r in versions if before is None or int(r["batch"]) < before]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{state_dir}/batch={max(ids)}")
+    return [_batch_sink(copies, merge, f"{out}/_checkpoints/sample", available_now, mode="update")]
 
 
 def negative_sample_state(spark: SparkSession, out: str) -> DataFrame:
     """The final sample: identifier-free features of the kept events."""
-    latest = _latest_sample(spark, f"{out}/sample")
-    if latest is None:
-        return spark.createDataFrame([], "time string, authentication_type string, logon_type string, "
-                                         "orientation string, success string, hour_of_day bigint, "
-                                         "machine_account boolean, same_computer boolean")
-    events = latest.withColumn("event_time", integer_time("time"))
+    events = _read_version(spark, f"{out}/sample", _SAMPLE_STATE).withColumn("event_time", integer_time("time"))
     return events.select("time", *auth_feature_columns())
 
 
 def stream_negative_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                           k: int = config.MAX_NEGATIVES, seed: int = config.SEED,
-                           state_buckets: int = config.STREAM_STATE_BUCKETS) -> DataFrame:
+                           k: int = config.MAX_NEGATIVES, seed: int = config.SEED) -> DataFrame:
     """A bounded uniform sample of normal events maintained across micro-batches (final state)."""
     out = output_dir or config.fresh_work_dir(spark, "stream-sample")
-    run_available(start_negative_sample(auth_stream(spark, data_dir), tables.redteam_keys(spark, data_dir), out,
-                                        k, seed, state_buckets=state_buckets))
+    run_available(start_negative_sample(auth_stream(spark, data_dir), tables.redteam_keys(spark, data_dir), out, k, seed))
     return negative_sample_state(spark, out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from redscope.functions.features import auth_feature_columns
@@ -72,12 +74,15 @@ def test_counter_replay_is_idempotent(spark, small_dir, scratch):
         accepted = quality.accepted_auth(batch)
         return accepted.agg(F.count(F.lit(1)).alias("scanned"))
 
-    write = jobs._partial_writer(f"{scratch}/state", build)
+    state = f"{scratch}/state"
+    write = jobs._running_sums(state, "", "scanned bigint", build)
     write(raw, 0)
     write(raw.limit(10), 1)
     write(raw.limit(10), 1)  # replay of batch 1
-    total = spark.read.parquet(f"{scratch}/state").agg(F.sum("scanned")).collect()[0][0]
-    assert total == quality.accepted_auth(raw).count() + 10
+    one_more = quality.accepted_auth(raw.limit(10)).count()
+    assert jobs._read_version(spark, state, "scanned bigint").first()[0] == quality.accepted_auth(raw).count() + one_more
+    write(raw.limit(0), 2)
+    assert sorted(p.name for p in Path(state).iterdir()) == ["version=0", "version=1"]  # older versions are replaced
     assert keys.count() > 0
 
 
@@ -141,7 +146,7 @@ def test_stream_sample_counts_copies_that_arrive_in_different_batches(spark, sma
     batch = batch.withColumn("event_time", F.trim("time").try_cast("bigint")).select("time", *auth_feature_columns())
     out = f"{scratch}/sample-repeat"
     jobs.run_available(jobs.start_negative_sample(jobs.auth_stream(spark, landing, "auth_log-*.parquet", 1), keys,
-                                                  out, k=250, seed=7, state_buckets=5))
+                                                  out, k=250, seed=7))
     streamed = jobs.negative_sample_state(spark, out)
     assert streamed.count() == 250
     assert _sorted(streamed) == _sorted(batch)

@@ -7,29 +7,39 @@ zero deviation gives 0), then logistic regression minimising
 
     sum_i w_i * logloss_i + 1/2 * ||beta||^2        (C = 1, intercept free)
 
-with balanced class weights w = n / (2 x class count).  MLlib minimises
-(1 / sum w) * sum w_i logloss_i + regParam / 2 * ||beta||^2, so regParam =
-1 / sum w, with standardisation off because the features are already scaled.
+with balanced class weights w = n / (2 x class count).  The optimum is unique,
+but nearly flat in some directions when there are many rows, where a
+first-order method stops too early; Newton's method reaches it in a few steps.
 
 Training runs on *feature cells*: rows are grouped by (features, label) and a
 cell's weight is its row count times its class weight.  The objective is
 identical to the row-level one, and a billion rows collapse to the number of
-distinct feature combinations, so the fit never iterates over raw rows.
+distinct feature combinations, so the fit never iterates over raw rows.  Each
+step sums one gradient and one matrix of second derivatives per task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_ITER = 1000
-TOLERANCE = 1e-10
+from redscope.operators.sampling import materialise
+
+# The fit ends when no coefficient moves by more than this.
+TOLERANCE = 1e-9
+# Relative differences between sums over many rows that are only rounding.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -52,6 +62,56 @@ def feature_cells(df: DataFrame, spec: ModelSpec) -> DataFrame:
     )
 
 
+def _optimum(cells: DataFrame, inputs: int) -> np.ndarray:
+    """The coefficients, and last the intercept, that minimise the penalised loss over rows of ``x``, ``y`` and ``w``."""
+    size = inputs + 1
+    penalty = np.ones(size)
+    penalty[-1] = 0.0
+
+    def at(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loss, slope, curve = 0.0, np.zeros(size), np.zeros((size, size))
+            for batch in batches:
+                x = np.column_stack([batch.column("x").flatten().to_numpy().reshape(-1, inputs), np.ones(batch.num_rows)])
+                y, w = batch.column("y").to_numpy(), batch.column("w").to_numpy()
+                z = x @ beta
+                p = np.exp(-np.logaddexp(0.0, -z))
+                loss += w @ np.logaddexp(0.0, np.where(y == 1.0, -z, z))
+                slope += x.T @ (w * (p - y))
+                curve += (x * (w * p * (1.0 - p))[:, None]).T @ x
+            part = np.concatenate([[loss], slope, curve.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([part.tolist()])], names=["part"])
+
+        parts = cells.mapInArrow(summed, "part array<double>")
+        total = parts.select(Summarizer.sum(array_to_vector("part"))).first()[0].toArray()
+        return (total[0] + penalty @ beta**2 / 2, total[1 : size + 1] + penalty * beta,
+                total[size + 1 :].reshape(size, size) + np.diag(penalty))
+
+    beta = np.zeros(size)
+    loss, slope, curve = at(beta)
+    step = np.linalg.solve(curve, slope)
+    while True:
+        found = at(beta - step)
+        if found[0] > loss * (1 + ROUNDING):
+            step = step / 2  # too far: the loss must not rise
+            continue
+        beta, settled, before = beta - step, loss - found[0] <= loss * ROUNDING, np.abs(step).max()
+        loss, slope, curve = found
+        step = np.linalg.solve(curve, slope)
+        # Steps shrink quadratically near the optimum, until only rounding is left.
+        if np.abs(step).max() <= TOLERANCE or (settled and np.abs(step).max() > before / 2):
+            return beta
+
+
+def _linear_stage(beta: np.ndarray, spark: SparkSession) -> LinearRegressionModel:
+    """A pipeline stage that adds the log-odds: the linear model through the origin's and each unit vector's log-odds."""
+    inputs = len(beta) - 1
+    points = [(Vectors.sparse(inputs, {}), float(beta[-1]))]
+    points += [(Vectors.sparse(inputs, {i: 1.0}), float(beta[-1] + beta[i])) for i in range(inputs)]
+    lines = LinearRegression(featuresCol="_features", labelCol="_y", predictionCol="_log_odds", solver="normal")
+    return lines.fit(spark.createDataFrame(points, ["_features", "_y"]))
+
+
 def fit_on_cells(cells: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Fit the pipeline on (features..., _y, _n) cells; returns a PipelineModel."""
     totals = cells.groupBy("_y").agg(F.sum("_n").alias("rows")).collect()
@@ -92,21 +152,9 @@ def fit_on_cells(cells: DataFrame, spec: ModelSpec) -> PipelineModel:
     scaler = SQLTransformer(statement=f"SELECT *, {scale_sql} FROM __THIS__")
     assembler = VectorAssembler(inputCols=ohe_cols + z_cols, outputCol="_features")
     prepared = assembler.transform(scaler.transform(encoder.transform(indexer.transform(weighted))))
-    lr = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_y",
-        weightCol="_w",
-        predictionCol="_prediction",
-        probabilityCol="_probability",
-        rawPredictionCol="_raw",
-        regParam=1.0 / float(n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=MAX_ITER,
-        tol=TOLERANCE,
-    ).fit(prepared)
-    return PipelineModel(stages=[indexer, encoder, scaler, assembler, lr])
+    rows = materialise(prepared.select(vector_to_array("_features").alias("x"), F.col("_y").alias("y"), F.col("_w").alias("w")))
+    beta = _optimum(rows, len(rows.first()["x"]))
+    return PipelineModel(stages=[indexer, encoder, scaler, assembler, _linear_stage(beta, cells.sparkSession)])
 
 
 def fit(df: DataFrame, spec: ModelSpec) -> PipelineModel:
@@ -116,7 +164,7 @@ def fit(df: DataFrame, spec: ModelSpec) -> PipelineModel:
 def positive_probability(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
     """``df`` with its columns unchanged plus the probability of the positive class as ``name``."""
     out = model.transform(df)
-    return out.select(*[F.col(c) for c in df.columns], vector_to_array(F.col("_probability"))[1].alias(name))
+    return out.select(*[F.col(c) for c in df.columns], (1 / (1 + F.exp(-F.col("_log_odds")))).alias(name))
 
 
 def expanded_feature_names(model: PipelineModel, spec: ModelSpec) -> list[str]:
@@ -131,10 +179,10 @@ def expanded_feature_names(model: PipelineModel, spec: ModelSpec) -> list[str]:
 
 def coefficients(model: PipelineModel, spec: ModelSpec, spark: SparkSession) -> DataFrame:
     """(feature, coefficient) per model input, plus the intercept."""
-    lr = model.stages[-1]
+    linear = model.stages[-1]
     names = expanded_feature_names(model, spec)
-    values = [float(v) for v in lr.coefficients.toArray()]
-    rows = list(zip(names, values)) + [("intercept", float(lr.intercept))]
+    values = [float(v) for v in linear.coefficients.toArray()]
+    rows = list(zip(names, values)) + [("intercept", float(linear.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 

@@ -197,11 +197,24 @@ def score_auth_log(spark: SparkSession, data_dir: str, model_path: str | None =
                    threshold_artifact: str | None = None, output_path: str | None = None,
                    gzip_text: bool = False) -> DataFrame:
     """Featurise and score the raw log with a saved model, labelling each event at the threshold."""
+    model_path = _auth_model(spark, data_dir, model_path)
+    return _score_log(tables.auth_log(spark, data_dir), tables.table_path(data_dir, tables.AUTH_LOG), model_path, threshold,
+                      threshold_artifact, _out(spark, output_path, "score-auth-log"), gzip_text)
+
+
+def score_text_log(spark: SparkSession, log_path: str, model_path: str, output_path: str, threshold=None,
+                   threshold_artifact: str | None = None, gzip_text: bool = True) -> DataFrame:
+    """Score a headerless comma-separated log, plain or gzip, like ``score_auth_log`` does the table."""
+    return _score_log(tables.read_auth_text(spark, log_path), log_path, model_path, threshold, threshold_artifact, output_path,
+                      gzip_text)
+
+
+def _score_log(raw: DataFrame, log_path: str, model_path: str, threshold, threshold_artifact: str | None, out: str,
+               gzip_text: bool) -> DataFrame:
+    spark = raw.sparkSession
+    sinks.ensure_distinct_paths(out, log_path, model_path, threshold_artifact)
     t = resolve_threshold(spark, threshold, threshold_artifact)
-    model = logistic.load(_auth_model(spark, data_dir, model_path), spark, ("normal", "redteam"))
-    raw = tables.auth_log(spark, data_dir)
-    out = _out(spark, output_path, "score-auth-log")
-    sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_LOG), model_path, threshold_artifact)
+    model = logistic.load(model_path, spark, ("normal", "redteam"))
     sinks.write_table(quality.rejected_auth(raw), f"{out}/quarantine")
     scored = score_raw_log(model, raw, t)
     if gzip_text:

@@ -122,6 +122,10 @@ def test_train_and_score_round_trip(spark, small_dir, scratch):
     rows = raw.collect()
     assert all((r["predicted_label"] == "redteam") == (r["redteam_score"] >= 0.5) for r in rows)
     assert any(name.endswith(".gz") for name in os.listdir(f"{scratch}/raw/scored"))
+    tables.auth_log(spark, small_dir).write.csv(f"{scratch}/log", compression="gzip", ignoreLeadingWhiteSpace=False,
+                                                ignoreTrailingWhiteSpace=False)
+    text = model_jobs.score_text_log(spark, f"{scratch}/log", f"{scratch}/model", f"{scratch}/text", threshold=0.5)
+    assert sorted(map(tuple, text.collect())) == sorted(map(tuple, rows))
 
 
 def test_tuned_threshold_depends_on_validation_rows_only(spark, small_dir, scratch):

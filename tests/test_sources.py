@@ -40,8 +40,8 @@ def test_auth_text_keeps_every_row_and_only_well_formed_rows_pass_the_gate(spark
 def test_redteam_text_reads_four_text_keys(spark, scratch):
     path = os.path.join(scratch, "redteam.txt")
     # Made-up red-team key lines for the test.
-    _write(path, ["150885,U620@DOM1,C17693,C1003", "151036,U748@DOM1,C17693,C305", "bad,row"])
+    _write(path, ["10,ann@LAB,desk1,server1", "20,bob@LAB,desk2,server2", "bad,row"])
     keys = tables.read_redteam_text(spark, path).collect()
     assert len(keys) == 3
-    assert keys[0]["time"] == "150885" and keys[0]["destination_computer"] == "C1003"
+    assert keys[0]["time"] == "10" and keys[0]["destination_computer"] == "server1"
     assert all(v is None for v in keys[2].asDict().values())

@@ -26,9 +26,10 @@ WINDOW = 2048
 SHARD_IDS = 2 << 20
 # Text bytes tokenized at a time.
 TOKENIZED_BYTES = 4 << 20
-# BM25's usual constants, and how many of a seed's highest-weighted terms make its query.
+# BM25's usual constants.
 K1, B = 1.2, 0.75
-QUERY_TERMS = 16
+# Ids that more than this share of a shard's documents hold are scored by a matrix, the others by posting lists.
+COMMON = 1 / 8
 
 _TOKENS = "doc_id long, row_no long, affinity long, ids binary, frequency array<int>"
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -72,20 +73,29 @@ class Index:
         lengths = np.diff(bounds)
         terms, counts = np.unique(np.repeat(np.arange(n, dtype=np.int64), lengths) * len(rarity) + ids, return_counts=True)
         doc, self.term = np.divmod(terms, len(rarity))
-        self.weight = rarity[self.term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[doc] / mean_length))
+        weight = (rarity[self.term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[doc] / mean_length))).astype(np.float32)
         self.first = np.searchsorted(doc, np.arange(n + 1))  # a document's terms
-        by_term = np.argsort(self.term, kind="stable")
-        self.posted, self.posted_weight = doc[by_term], self.weight[by_term]
-        self.list_start = np.concatenate([[0], np.cumsum(np.bincount(self.term, minlength=len(rarity)))])
+        common = np.flatnonzero(np.bincount(self.term, minlength=len(rarity)) > COMMON * n)
+        self.column = np.full(len(rarity), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[self.term]
+        self.matrix = np.zeros((n, len(common)), np.float32)
+        self.matrix[doc[column >= 0], column[column >= 0]] = weight[column >= 0]
+        listed = np.flatnonzero(column < 0)
+        listed = listed[np.argsort(self.term[listed], kind="stable")]
+        self.posted, self.posted_weight = doc[listed], weight[listed]
+        self.list_start = np.concatenate([[0], np.cumsum(np.bincount(self.term[listed], minlength=len(rarity)))])
         self.n = n
 
     def ranked(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first."""
-        terms, weight = (x[self.first[seed] : self.first[seed + 1]] for x in (self.term, self.weight))
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
+        """Unused documents that share an id with the seed, best first; every id of the seed counts."""
+        terms = self.term[self.first[seed] : self.first[seed + 1]]
+        column = self.column[terms]
+        asked = np.zeros(self.matrix.shape[1], np.float32)
+        asked[column[column >= 0]] = 1
+        terms = terms[column < 0]
         postings = ranges(self.list_start[terms], self.list_start[terms + 1] - self.list_start[terms])
-        score = np.bincount(self.posted[postings], self.posted_weight[postings], self.n)
+        score = np.bincount(self.posted[postings], self.posted_weight[postings], self.n) + self.matrix @ asked
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]

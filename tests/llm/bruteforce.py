@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import string
 import zlib
@@ -106,3 +107,18 @@ def token_ids(tokenizer_path: str, texts: list[str | None], end_id: int) -> list
 
 def crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
+
+
+def bm25(docs: list[list[int]], seed: int) -> list[float]:
+    """The score of every document for all distinct ids of the seed."""
+    holders = Counter(t for d in docs for t in set(d))
+    mean = sum(map(len, docs)) / len(docs)
+    scores = []
+    for doc in docs:
+        counts = Counter(doc)
+        parts = [
+            math.log(1 + (len(docs) - holders[t] + 0.5) / (holders[t] + 0.5)) * counts[t] * 2.2 / (counts[t] + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+            for t in set(docs[seed])
+        ]
+        scores.append(sum(parts))
+    return scores

@@ -109,6 +109,23 @@ def test_packing(docs, nothing):
     assert packing.pack(nothing, end_id=1).count() == 0
 
 
+def test_neighbours_are_ranked_by_all_ids():
+    draw = random.Random(3)
+    # The first document's 20 rarest ids are its own; the last one shares only its other ids.
+    documents = [[*range(900, 920), *range(100)]] + [[draw.randrange(300, 300 + 20 * i) for _ in range(80)] for i in range(1, 25)]
+    documents += [[draw.randrange(300) for _ in range(60)] for _ in range(15)] + [list(range(100))]
+    held = np.bincount([t for d in documents for t in set(d)], minlength=1000)
+    lengths = np.array([len(d) for d in documents])
+    index = packing.Index(np.concatenate(documents), np.concatenate([[0], np.cumsum(lengths)]), np.log1p((len(documents) - held + 0.5) / (held + 0.5)), lengths.mean())
+    for seed in range(len(documents)):
+        used = np.arange(len(documents)) == seed
+        scores = np.array(plain.bm25(documents, seed))
+        found = index.ranked(seed, used)
+        assert set(found) == set(np.flatnonzero((scores > 0) & ~used))
+        assert (np.diff(scores[found]) < 1e-4).all()
+    assert index.ranked(0, np.arange(len(documents)) == 0)[0] == len(documents) - 1
+
+
 def test_token_files(spark, docs, nothing, scratch):
     token_files.write_token_file(docs, scratch + "/ids", end_id=2)
     found = sorted(token_files.read_documents(spark, scratch + "/ids").collect(), key=lambda r: r["start"])

@@ -23,7 +23,7 @@ from redscope.llm.tokens import encoder, vocabulary_path
 
 WINDOW = 2048
 # Ids of one index shard; a longer document is a shard alone.
-SHARD_IDS = 2 << 20
+SHARD_IDS = 4 << 20
 # Text bytes tokenized at a time.
 TOKENIZED_BYTES = 4 << 20
 # BM25's usual constants.

@@ -1,12 +1,13 @@
 """Near duplicates: all documents whose word 5-grams have a Jaccard similarity of at least 0.8.
 
-Equal texts are one text with a number of copies.  MinHash signatures of the
-distinct texts form an LSH forest: in each of several tries a text lies at the
-node that its signature's prefix names.  Matched prefixes are shortened until
-two texts at the threshold share a node in some trie with the target recall.
-Texts that nodes connect are then compared exactly, whole group by whole group;
-a large group is cut into blocks, and every two blocks meet in a task.  Tasks
-return a number of links for each text, never the pairs.
+Equal texts are one text with a number of copies.  In each of several tries a
+distinct text lies at the node that a prefix of its MinHash signature names.
+All prefixes have one length, the longest with which two texts at the threshold
+share a node in some trie with the target recall.
+Texts that nodes connect are then compared exactly, whole group by whole group.
+A large group is cut into blocks, and every two blocks meet in a task, each with
+only those of its texts that share a node with the other.  Tasks return a number
+of links for each text, never the pairs.
 """
 
 from __future__ import annotations
@@ -152,6 +153,13 @@ def _compared(groups: DataFrame, threshold: float) -> DataFrame:
     return groups.mapInArrow(compare, "rep long, root long, linked long")
 
 
+def _meetings(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rep`` and ``others``, the blocks that hold a text with which it shares a node, for the texts of groups of several blocks."""
+    members = members.join(groups.where("blocks > 1").select("rep", "block"), "rep")
+    held = small(kept(members.groupBy("node").agg(F.collect_set("block").alias("held")).where(F.size("held") > 1), "near-nodes"))
+    return members.join(held, "node").groupBy("rep").agg(F.array_distinct(F.flatten(F.collect_set("held"))).alias("others"))
+
+
 def _keys(text: Column) -> list[Column]:
     """128 bits that name a text."""
     return [F.xxhash64(F.lit(seed), text).alias(f"key{seed}") for seed in (1, 2)]
@@ -182,10 +190,11 @@ def _classified(docs: DataFrame, threshold: float, recall: float, id_col: str, t
     blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_BYTES, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     found = kept(groups.join(blocks, "component").withColumn("blocks", F.greatest("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))), "near-groups")
 
-    wanted = small(found.select("key1", "key2", F.col("doc_id").alias("_id"), "rep", "component", "copies", "block", "blocks"))
+    others = F.array_union(F.array("block"), F.coalesce("others", F.array().cast("array<long>"))).alias("others")
+    met = found.join(_meetings(members, found), "rep", "left")
+    wanted = small(kept(met.select("key1", "key2", F.col("doc_id").alias("_id"), "rep", "component", "copies", "block", others), "near-meetings"))
     texts = rows.join(wanted, (rows["key1"] == wanted["key1"]) & (rows["key2"] == wanted["key2"]) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    met = texts.select("component", "rep", "copies", "block", "text", other).select(
+    met = texts.select("component", "rep", "copies", "block", "text", F.explode("others").alias("other")).select(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "rep", "copies", "block", "text"
     )
     # Two blocks compare their texts with each other; each block's own texts are compared where it meets itself.

@@ -81,6 +81,17 @@ def test_near_duplicates_in_blocks(docs, monkeypatch):
     assert in_order(similarity_join.near_duplicates(docs).collect()) == in_order(plain.near_classes(PAIRS))
 
 
+def test_only_texts_that_share_a_node_meet(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", 3)
+    sent, compared = [], similarity_join._compared
+    monkeypatch.setattr(similarity_join, "_compared", lambda groups, threshold: sent.append(groups.count()) or compared(groups, threshold))
+    # Made-up texts in a chain: each is like the next few, and no text is like one far away.
+    rows = [(i, " ".join(f"w{k}" for k in range(12 * i, 12 * i + 300))) for i in range(150)]
+    found = similarity_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert in_order(found) == in_order(plain.near_classes(rows))
+    assert sent[0] < 150 * 50 / 2
+
+
 @pytest.mark.parametrize("bucket_bytes", [repeated_passages.BUCKET_BYTES, 20_000])
 def test_repeated_passages(docs, nothing, monkeypatch, bucket_bytes):
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)

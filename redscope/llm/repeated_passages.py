@@ -30,6 +30,10 @@ PIECE = 10
 STRIDE = WINDOW - PIECE + 1
 # Text bytes whose windows meet in one bucket, and text bytes hashed or searched at a time.
 BUCKET_BYTES, HASHED_BYTES, SEARCHED_BYTES = 8 << 20, 8 << 20, 2 << 20
+# A bucket that gets more windows than one for so many of its text bytes is split by the windows' own hashes.
+WINDOW_BYTES = 4
+# Text bytes whose windows are counted to find such buckets; of a larger table at least one document in 16.
+COUNTED_BYTES = 64 << 20
 # Bytes of a window hash that are sent; with the bucket they are enough to choose what is compared.
 HASH_BYTES = 6
 
@@ -71,9 +75,24 @@ def _matches(doc: np.ndarray, place: np.ndarray, first: np.ndarray, chosen: np.n
     return _stretches(doc[chosen], doc[source], place[chosen], place[source], steps=(0, 0, 1, 1))
 
 
-def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
-    """Windows by bucket; those with an earlier document in the same slice of rows are matched at once and travel as ``matches``."""
+def _parts(rows: DataFrame, size: int) -> np.ndarray:
+    """Into how many parts each bucket is split, so that words around a common passage do not fill one task.
+
+    The counts of a large table are estimates; equal windows meet whatever the parts.
+    """
+    parts = np.ones(max(1, ceil(size / BUCKET_BYTES)), np.int64)
+    every = min(16, max(1, size // COUNTED_BYTES))
+    some = rows.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0)
+    sent = _hashed(some, parts).where("hashes IS NOT NULL").groupBy("bucket").agg(F.sum(F.octet_length("hashes")).alias("bytes"))
+    for row in sent.collect():  # one number for each bucket
+        parts[row["bucket"]] = ceil(row["bytes"] / HASH_BYTES * every / (BUCKET_BYTES / WINDOW_BYTES))
+    return parts
+
+
+def _hashed(rows: DataFrame, parts: np.ndarray) -> DataFrame:
+    """Windows by bucket, each split into its ``parts``; those with an earlier document in the same slice of rows are matched at once and travel as ``matches``."""
     names = ["bucket", "hashes", "stretches", "matches"]
+    buckets, first_part = len(parts), np.cumsum(parts) - parts
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", HASHED_BYTES):
@@ -87,7 +106,9 @@ def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
             bucket = mixed(_sliding_minimum(window_hashes(hashes, GRAM), WINDOW - GRAM + 1)) % np.uint64(buckets)
             row = np.repeat(np.arange(len(ids)), np.diff(words.bounds))
             start = np.flatnonzero(row[: len(windows)] == row[WINDOW - 1 :])
-            windows, bucket, doc, place = windows[start], bucket[start].astype(np.int32), ids[by_id][row[start]], start - words.bounds[row[start]]
+            windows, bucket, doc, place = windows[start], bucket[start].astype(np.int64), ids[by_id][row[start]], start - words.bounds[row[start]]
+            # The bits that are not sent choose the part.
+            bucket = first_part[bucket] + (windows >> np.uint64(8 * HASH_BYTES)).astype(np.int64) % parts[bucket]
             first = _first_equal(windows)
             later = doc[first] < doc
             found = _matches(doc, place, first, later)
@@ -228,7 +249,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     key: Column = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), key.alias("key"), F.col(text_col).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets = _hashed(rows.select("key", "text"), max(1, ceil(size / BUCKET_BYTES)))
+    texts = rows.select("key", "text")
+    buckets = _hashed(texts, _parts(texts, size))
     found = kept(_matched(buckets.repartition("bucket").sortWithinPartitions("bucket")), "passage-matches")
 
     # A document's matches with the same source and shift are one range of the source's words.

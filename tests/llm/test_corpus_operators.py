@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import bruteforce as plain
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from redscope.llm import chat, exact_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, token_files
 from redscope.llm.tokens import vocabulary_path
@@ -102,6 +103,24 @@ def test_repeated_passages(docs, nothing, monkeypatch, bucket_bytes):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_words_around_a_common_passage_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 40_000)
+    largest, matched = [], repeated_passages._matched
+
+    def spy(buckets):
+        sizes = buckets.groupBy("bucket").agg(F.sum(F.octet_length("hashes")).alias("n"))
+        largest.append(sizes.agg(F.max("n")).first()[0] / repeated_passages.HASH_BYTES)
+        return matched(buckets)
+
+    monkeypatch.setattr(repeated_passages, "_matched", spy)
+    # Made-up texts: the same 60 words between others that no two texts share.
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(45)), passage, *(f"b{i}x{k}" for k in range(45))])) for i in range(1500)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in found) == [(i, 150, 60 if i else 0) for i in range(1500)]
+    assert largest[0] < 1.5 * 40_000 / 4
+
+
 def test_packing(docs, nothing):
     ids = plain.token_ids(vocabulary_path(), [t for _, t in PAIRS], 1)
     pieces = packing.pack(docs, end_id=1, window=256).collect()

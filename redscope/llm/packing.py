@@ -71,7 +71,12 @@ class Index:
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, mean_length: float):
         n = len(bounds) - 1
         lengths = np.diff(bounds)
-        terms, counts = np.unique(np.repeat(np.arange(n, dtype=np.int64), lengths) * len(rarity) + ids, return_counts=True)
+        # Sorted in place: copies of all ids would double the memory of a large shard.
+        terms = np.repeat(np.arange(n, dtype=np.int64) * len(rarity), lengths)
+        terms += ids
+        terms.sort()
+        first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]]))
+        terms, counts = terms[first], np.diff(first, append=len(terms))
         doc, self.term = np.divmod(terms, len(rarity))
         weight = (rarity[self.term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[doc] / mean_length))).astype(np.float32)
         self.first = np.searchsorted(doc, np.arange(n + 1))  # a document's terms

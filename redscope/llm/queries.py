@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redscope.config import fresh_work_dir
-from redscope.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, token_files
+from redscope.llm import blob_ledger, exact_dedup, lexical_search, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, token_files, whitening
 from redscope.llm.tables import read
 
 # A document is kept from this probability of good quality on.
@@ -78,3 +78,33 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is left without the passages of earlier documents, and the digest of that text."""
     found = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)
+
+
+# The kinds of secrets whose spans are counted and digested; the scan finds more.
+BASE_KINDS = ("assign", "access", "hex")
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in each document; given a ledger, only texts that it does not hold yet are scanned."""
+    found = blob_ledger.scan(read(spark, data_dir, "documents"), ledger or fresh_work_dir(spark, "blob-ledger"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"), components=4)
+    parts = found.select("*", F.posexplode("whitened").alias("place", "value"))
+    return parts.select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"), F.col("explained")[F.col("place")].alias("explained"), "identity_error")

@@ -122,3 +122,34 @@ def bm25(docs: list[list[int]], seed: int) -> list[float]:
         ]
         scores.append(sum(parts))
     return scores
+
+
+def best_documents(rows: list[tuple], items: list[tuple], k: int) -> list[tuple]:
+    """(item, rank, document, score) by scoring every document for every item."""
+    def terms(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
+    held = [(i, Counter(terms(t))) for i, t in rows]
+    df = Counter(t for _, c in held for t in c)
+    documents, total = sum(1 for _, c in held if c), sum(c.total() for _, c in held)
+    found = []
+    for item, text in items:
+        scored = []
+        for i, counts in held:
+            m = 75 + 25 * counts.total() * documents // max(total, 1)
+            score = sum(math.floor(1000 * math.log((2 * documents + 2) / (2 * df[t] + 1))) * (10**9 * counts[t] // (1000 * counts[t] + 12 * m)) for t in terms(text) if t in counts)
+            scored += [(-score, i is None, i or 0, i)] if score > 0 else []
+        found += [(item, rank, i, -s) for rank, (s, _, _, i) in enumerate(sorted(scored, key=lambda r: r[:3])[:k], 1)]
+    return found
+
+
+def secrets(text: str | None) -> list[tuple]:
+    """(kind, start, end) of the three basic kinds of secrets, by start."""
+    found = []
+    for place, (kind, pattern, group, least) in enumerate([
+        ("assign", r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", r"AKIA[A-Z0-9]+", 0, 20),
+        ("hex", r"[0-9a-f]+", 0, 24),
+    ]):
+        found += [(m.start(), place, kind, m.end()) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
 from typing import NamedTuple
 
@@ -82,12 +83,18 @@ class Flattener:
         return f"<|{kind}:{len(self.attachments) - 1}|>"
 
 
+def joined_texts(parts: list[dict]) -> Iterator[dict]:
+    """The parts with neighbouring texts joined, so that no control string can hide in pieces."""
+    for is_text, run in groupby(parts, lambda p: (p.get("type") or "text") == "text"):
+        yield from [{"text": "".join(p.get("text") or "" for p in run)}] if is_text else run
+
+
 def format_turns(turns: list[dict], trained_role: str = "assistant") -> tuple[str, list[tuple[int, int]], list[Attachment]]:
     """The text of a conversation, the character spans that the loss covers, and its attachments."""
     visitor, pieces, loss, length = Flattener(), [], [], 0
     for turn in turns:
         head = f"<|turn|>{escape(turn['role'] or '')}<|text|>"
-        content = "".join(visitor.visit(p) for p in (turn["parts"] if turn["parts"] is not None else []))
+        content = "".join(visitor.visit(p) for p in joined_texts(turn["parts"] if turn["parts"] is not None else []))
         if turn["role"] == trained_role:
             loss.append((length + len(head), length + len(head) + len(content)))
         pieces += [head, content, "<|end|>"]

@@ -27,10 +27,14 @@ from redscope.plans import sample as sample_jobs
 from redscope.schemas import (
     ALERT,
     ALERT_CATEGORICAL,
+    ALERT_FEATURES,
     ALERT_NUMERIC,
     AUTH_CATEGORICAL,
+    AUTH_FEATURES,
     AUTH_NUMERIC,
+    AUTH_SAMPLE,
     AUTH_SAMPLE_COLUMNS,
+    METRIC_FIELDS,
 )
 from redscope.sources import sinks, tables
 
@@ -150,7 +154,7 @@ def score_auth_sample(spark: SparkSession, data_dir: str, model_path: str | None
                       output_dir: str | None = None) -> DataFrame:
     """Prepared rows with every input column plus ``redteam_score`` from a saved model."""
     model = logistic.load(_auth_model(spark, data_dir, model_path), spark, ("normal", "redteam"))
-    sample = tables.auth_sample(spark, data_dir)
+    sample = tables.read_to_score(spark, data_dir, tables.AUTH_SAMPLE_TABLE, AUTH_SAMPLE, AUTH_FEATURES)
     bad = F.lit(False)
     for c in AUTH_CATEGORICAL:
         bad = bad | is_missing(c)
@@ -202,11 +206,11 @@ def score_auth_log(spark: SparkSession, data_dir: str, model_path: str | None =
                       threshold_artifact, _out(spark, output_path, "score-auth-log"), gzip_text)
 
 
-def score_text_log(spark: SparkSession, log_path: str, model_path: str, output_path: str, threshold=None,
+def score_text_log(spark: SparkSession, log_path: str, model_path: str, output_path: str | None = None, threshold=None,
                    threshold_artifact: str | None = None, gzip_text: bool = True) -> DataFrame:
     """Score a headerless comma-separated log, plain or gzip, like ``score_auth_log`` does the table."""
-    return _score_log(tables.read_auth_text(spark, log_path), log_path, model_path, threshold, threshold_artifact, output_path,
-                      gzip_text)
+    return _score_log(tables.read_auth_text(spark, log_path), log_path, model_path, threshold, threshold_artifact,
+                      _out(spark, output_path, "score-text-log"), gzip_text)
 
 
 def _score_log(raw: DataFrame, log_path: str, model_path: str, threshold, threshold_artifact: str | None, out: str,
@@ -218,9 +222,9 @@ def _score_log(raw: DataFrame, log_path: str, model_path: str, threshold, thresh
     sinks.write_table(quality.rejected_auth(raw), f"{out}/quarantine")
     scored = score_raw_log(model, raw, t)
     if gzip_text:
-        blanks = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-        sinks.write_table(scored, f"{out}/scored", fmt="csv", options={**blanks, "compression": "gzip"})
-        return spark.read.schema(scored.schema).options(**blanks).csv(f"{out}/scored")
+        options = {**tables.TEXT_OPTIONS, "header": "true"}
+        sinks.write_table(scored, f"{out}/scored", fmt="csv", options={**options, "compression": "gzip"})
+        return spark.read.schema(scored.schema).options(**options).csv(f"{out}/scored")
     sinks.write_table(scored, f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
@@ -249,20 +253,32 @@ def importance_table(model, spark: SparkSession) -> DataFrame:
 # Chronological threshold tuning
 
 
-def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float = config.TARGET_RECALL,
-                        model_path: str | None = None, artifact_path: str | None = None) -> DataFrame:
-    """Fit on the train window, pick the threshold on validation, report once on test.
+REPORTED = [("validation", "selected"), ("test", "default"), ("test", "selected")]
+
+
+def choose_and_evaluate(cells: DataFrame, by: str, target_recall: float) -> tuple[dict, dict[tuple[str, str], dict]]:
+    """Choose the threshold on the validation cells and evaluate it there and on the test cells.
 
-    The artifact holds the evaluation records of validation and test at the
-    threshold, and of test at 0.5, beside windows, counts and limitations.
+    ``cells`` are score cells per ``by`` ('validation' or 'test').  Returns the
+    choice (``selected_threshold``, ``achieved_recall``) and the evaluation
+    records of ``REPORTED``; only the choice's own window influences it.
     """
+    windows = {w: cells.filter(F.col(by) == w).drop(by) for w in ("validation", "test")}
+    choice = ranking.threshold_for_recall(ranking.cumulative_cells(windows["validation"]), target_recall).first().asDict()
+    thresholds = {"selected": choice["selected_threshold"], "default": config.DEFAULT_THRESHOLD}
+    return choice, {(w, name): ranking.metric_bundle(windows[w], thresholds[name]).first().asDict() for w, name in REPORTED}
+
+
+def _tuned(spark: SparkSession, data_dir: str, target_recall: float, model_path: str | None,
+           artifact_path: str | None) -> tuple[DataFrame, list[tuple]]:
+    """Fit on the train window and tune; save model and artifact.  Returns the summary row and the report's rows."""
     if not (0.0 < target_recall <= 1.0):
         raise ValueError("target_recall must be in (0, 1]")
     model_path = _out(spark, model_path, "auth-temporal-model")
     artifact_path = _out(spark, artifact_path, "auth-threshold")
     data = tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE)
     sinks.ensure_distinct_paths(model_path, data)
-    sinks.ensure_distinct_paths(artifact_path, data)
+    sinks.ensure_distinct_paths(artifact_path, data, model_path)
     accepted, _ = split_auth_rows(tables.auth_sample(spark, data_dir), require_time=True)
     head = accepted.agg(
         F.max(F.when(F.col("redteam") == "redteam", F.col("t"))).alias("last"),
@@ -276,34 +292,26 @@ def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float
     a, b = splits.interpolated_quantiles(accepted.filter(F.col("redteam") == "redteam"), "t", [0.5, 0.75],
                                          head["positives"])
     windowed = sampling.materialise(labelled.withColumn("window", splits.window_label(F.col("t"), a, b)))
-    counts = {
-        (r["window"], r["redteam"]): int(r["n"])
-        for r in windowed.groupBy("window", "redteam").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    facts = {r["window"]: r for r in windowed.groupBy("window").agg(
+        F.count_if(F.col("redteam") == "redteam").alias("redteam"), F.count_if(F.col("redteam") == "normal").alias("normal"),
+        F.min("t").alias("time_start"), F.max("t").alias("time_end")).collect()}
     for w in ("train", "validation", "test"):
         for c in ("normal", "redteam"):
-            quality.require(counts.get((w, c), 0) >= 2, f"window {w!r} needs at least 2 {c} rows")
+            quality.require(w in facts and facts[w][c] >= 2, f"window {w!r} needs at least 2 {c} rows")
     model = logistic.fit(windowed.filter(F.col("window") == "train"), AUTH_SPEC)
     logistic.save(model, AUTH_SPEC, model_path, spark)
     evaluated = logistic.positive_probability(
         model, windowed.filter(F.col("window") != "train"), "score"
     ).withColumn("y", F.col("redteam") == "redteam")
     cells = sampling.materialise(ranking.score_cells(evaluated, "score", "y", ["window"]))
-    validation, test = (cells.filter(F.col("window") == w).drop("window") for w in ("validation", "test"))
-    chosen = ranking.threshold_for_recall(ranking.cumulative_cells(validation), target_recall).first()
-    selected = float(chosen["selected_threshold"])
-    records = {
-        "validation": ranking.metric_bundle(validation, selected).first().asDict(),
-        "test": ranking.metric_bundle(test, selected).first().asDict(),
-        "test_at_half": ranking.metric_bundle(test, config.DEFAULT_THRESHOLD).first().asDict(),
-    }
+    choice, records = choose_and_evaluate(cells, "window", target_recall)
+    rows = {w: facts[w]["normal"] + facts[w]["redteam"] for w in facts}
+    tested = [records["test", name] for name in ("selected", "default")]
     row = (
-        last, int(labelled.count()), float(a), float(b),
-        counts[("train", "normal")] + counts[("train", "redteam")], counts[("train", "redteam")],
-        counts[("validation", "normal")] + counts[("validation", "redteam")], counts[("validation", "redteam")],
-        counts[("test", "normal")] + counts[("test", "redteam")], counts[("test", "redteam")],
-        selected, chosen["achieved_recall"],
-        *[records[r][f"redteam_{m}"] for r in ("test", "test_at_half") for m in ("precision", "recall")],
+        last, sum(rows.values()), float(a), float(b),
+        *[n for w in ("train", "validation", "test") for n in (rows[w], facts[w]["redteam"])],
+        choice["selected_threshold"], choice["achieved_recall"],
+        *[record[f"redteam_{m}"] for record in tested for m in ("precision", "recall")],
     )
     schema = (
         "last_redteam_time double, labelled_rows bigint, train_boundary double, validation_boundary double, "
@@ -312,18 +320,48 @@ def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float
         "test_precision double, test_recall double, test_precision_at_half double, test_recall_at_half double"
     )
     result = spark.createDataFrame([row], schema)
+    report = [(w, name, *[facts[w][c] for c in ("time_start", "time_end", "redteam", "normal")], *record.values())
+              for (w, name), record in records.items()]
     artifact = result.select(
         "selected_threshold",
         F.lit(float(target_recall)).alias("target_recall"),
         F.struct("last_redteam_time", "labelled_rows", "train_boundary", "validation_boundary").alias("windows"),
         F.struct("train_rows", "train_redteam", "validation_rows", "validation_redteam", "test_rows",
                  "test_redteam").alias("counts"),
-        F.struct(*[F.struct(*[F.lit(v).alias(name) for name, v in record.items()]).alias(part)
-                   for part, record in records.items()]).alias("metrics"),
+        F.struct(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(REPORT_COLUMNS[2:], line[2:], strict=True)]).alias("_".join(line[:2]))
+                   for line in report]).alias("metrics"),
         F.array(*[F.lit(x) for x in THRESHOLD_LIMITATIONS]).alias("limitations"),
     )
     sinks.write_document(artifact, artifact_path)
-    return result
+    return result, report
+
+
+_COUNTED = ("true_positives", "false_positives", "false_negatives", "true_negatives")
+METRIC_SCHEMA = ", ".join(f"{m} {'bigint' if m in _COUNTED else 'double'}" for m in METRIC_FIELDS)
+REPORT_SCHEMA = ("window string, threshold_name string, time_start double, time_end double, redteam bigint, normal bigint, "
+                 + METRIC_SCHEMA)
+REPORT_COLUMNS = [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
+
+
+def tune_auth_threshold(spark: SparkSession, data_dir: str, target_recall: float = config.TARGET_RECALL,
+                        model_path: str | None = None, artifact_path: str | None = None) -> DataFrame:
+    """Fit on the train window, pick the threshold on validation, report once on test.
+
+    The artifact holds the records of ``tuned_threshold_report`` beside windows,
+    counts and limitations.
+    """
+    return _tuned(spark, data_dir, target_recall, model_path, artifact_path)[0]
+
+
+def tuned_threshold_report(spark: SparkSession, data_dir: str, target_recall: float = config.TARGET_RECALL,
+                           model_path: str | None = None, artifact_path: str | None = None,
+                           report_path: str | None = None) -> DataFrame:
+    """The evaluation records behind a tuned threshold: validation at it, then test at 0.5 and at it."""
+    report_path = _out(spark, report_path, "threshold-report")
+    sinks.ensure_distinct_paths(report_path, tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE), model_path, artifact_path)
+    report = spark.createDataFrame(_tuned(spark, data_dir, target_recall, model_path, artifact_path)[1], REPORT_SCHEMA)
+    sinks.write_table(report, report_path)
+    return report
 
 
 # ---------------------------------------------------------------------------
@@ -467,7 +505,7 @@ def score_alerts(spark: SparkSession, data_dir: str, model_path: str | None = No
         model, _, _, _ = fit_alert_holdout(spark, data_dir)
         logistic.save(model, ALERT_SPEC, model_path, spark)
     model = logistic.load(model_path, spark, ("benign", "actionable"))
-    alerts = tables.alert_queue(spark, data_dir)
+    alerts = tables.read_to_score(spark, data_dir, tables.ALERT_QUEUE, ALERT, ALERT_FEATURES)
     missing = alert_jobs.alert_feature_missing()
     out = _out(spark, output_dir, "score-alerts")
     sinks.write_table(alerts.filter(missing), f"{out}/quarantine")
@@ -491,6 +529,8 @@ def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: st
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    model_path = _out(spark, model_path, "tree-model")
+    sinks.ensure_distinct_paths(model_path, tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE))
     accepted, _ = split_auth_rows(tables.auth_sample(spark, data_dir))
     _holdout_gates(_class_counts(accepted, "redteam"), ("normal", "redteam"), config.TEST_FRACTION)
     split = sampling.materialise(
@@ -510,8 +550,7 @@ def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: st
     model = pipeline.fit(train_cells.withColumn("_w", w * F.col("_n")).withColumn(
         "machine_account", F.col("machine_account").cast("double")).withColumn(
         "same_computer", F.col("same_computer").cast("double")))
-    if model_path:
-        model.write().save(model_path)
+    model.write().save(model_path)
     test = split.filter(F.col("split") == "test").withColumn(
         "machine_account", F.col("machine_account").cast("double")).withColumn(
         "same_computer", F.col("same_computer").cast("double"))

@@ -14,7 +14,7 @@ re-running after a stop yields the same table with no row lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from redscope import config
@@ -37,13 +37,14 @@ def ingest(raw: DataFrame, output_dir: str, *inputs: str) -> dict:
         *AUTH_COLUMNS, "reason",
         F.when(F.col("reason") == quality.MISSING_FIELD, F.col("missing_columns"))
         .otherwise(F.array().cast("array<string>")).alias("missing_columns"))
+    # Both writes count their rows on the way.
+    written, quarantined = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
     # The whole table is replaced, so days of an earlier run do not stay.
-    sinks.write_table(accepted, f"{output_dir}/events", partition_by=["day"], mode="overwrite",
+    sinks.write_table(accepted.observe(written, rows), f"{output_dir}/events", partition_by=["day"], mode="overwrite",
                       options={"partitionOverwriteMode": "static"})
-    sinks.write_table(rejected, f"{output_dir}/quarantine", mode="overwrite")
-    written = spark.read.parquet(f"{output_dir}/events").agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    quarantined = spark.read.parquet(f"{output_dir}/quarantine").agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    counts = {"accepted": int(written), "rejected": int(quarantined)}
+    sinks.write_table(rejected.observe(quarantined, rows), f"{output_dir}/quarantine", mode="overwrite")
+    counts = {"accepted": written.get["rows"], "rejected": quarantined.get["rows"]}
     sinks.write_document(spark.createDataFrame([counts], "accepted bigint, rejected bigint"), f"{output_dir}/counts",
                          mode="overwrite")
     return counts

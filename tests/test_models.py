@@ -122,8 +122,7 @@ def test_train_and_score_round_trip(spark, small_dir, scratch):
     rows = raw.collect()
     assert all((r["predicted_label"] == "redteam") == (r["redteam_score"] >= 0.5) for r in rows)
     assert any(name.endswith(".gz") for name in os.listdir(f"{scratch}/raw/scored"))
-    tables.auth_log(spark, small_dir).write.csv(f"{scratch}/log", compression="gzip", ignoreLeadingWhiteSpace=False,
-                                                ignoreTrailingWhiteSpace=False)
+    tables.auth_log(spark, small_dir).write.options(**tables.TEXT_OPTIONS).csv(f"{scratch}/log", compression="gzip")
     text = model_jobs.score_text_log(spark, f"{scratch}/log", f"{scratch}/model", f"{scratch}/text", threshold=0.5)
     assert sorted(map(tuple, text.collect())) == sorted(map(tuple, rows))
 
@@ -156,3 +155,49 @@ def test_tree_ensembles_share_the_holdout_and_rank_better_than_chance(spark, sma
     assert (forest["train_rows"], forest["test_rows"], forest["test_redteam"]) == (
         gbt["train_rows"], gbt["test_rows"], gbt["test_redteam"])
     assert 0.5 < forest["roc_auc"] <= 1.0 and 0.0 < forest["average_precision"] <= 1.0
+
+
+def test_scoring_needs_no_label_and_keeps_extra_columns(spark, small_dir, scratch):
+    sample, alerts = (spark.read.parquet(tables.table_path(small_dir, t)) for t in (tables.AUTH_SAMPLE_TABLE, tables.ALERT_QUEUE))
+    model_jobs.train_auth_model(spark, small_dir, f"{scratch}/auth")
+    model_jobs.train_alert_model(spark, small_dir, f"{scratch}/alert")
+    case = F.lit("c-1").alias("case id")
+    sample.select(case, *[c for c in sample.columns if c != "redteam"]).write.parquet(f"{scratch}/new/auth_sample.parquet")
+    alerts.select(case, *[c for c in alerts.columns if c != "disposition"]).write.parquet(f"{scratch}/new/alert_queue.parquet")
+    for job, model, score in ((model_jobs.score_auth_sample, "auth", "redteam_score"), (model_jobs.score_alerts, "alert", "actionable_probability")):
+        labelled, unlabelled = job(spark, small_dir, f"{scratch}/{model}"), job(spark, f"{scratch}/new", f"{scratch}/{model}")
+        assert unlabelled.columns == ["case id", *[c for c in labelled.columns if c not in ("redteam", "disposition")]]
+        assert sorted(r[score] for r in unlabelled.collect()) == sorted(r[score] for r in labelled.collect())
+    with pytest.raises(ValueError, match="auth_sample lacks the columns logon_type, success"):
+        spark.read.parquet(f"{scratch}/new/auth_sample.parquet").drop("success", "logon_type").write.parquet(f"{scratch}/short/auth_sample.parquet")
+        model_jobs.score_auth_sample(spark, f"{scratch}/short", f"{scratch}/auth")
+
+
+def test_text_log_scores_survive_quotes_and_line_breaks(spark, small_dir, scratch):
+    model_jobs.train_auth_model(spark, small_dir, f"{scratch}/model")
+    # Made-up log rows whose fields hold every character that text files treat specially.
+    odd = ['a,b', 'two\nlines', 'say "hi"', '"quoted"', " blank ", "back\\slash", "cr\rcr", "#x", "?"]
+    rows = [(str(i), f"U{i}@D", f'u"{i}"\n2@D', "C1", "C,2", kind, "Network", "LogOn", "Success") for i, kind in enumerate(odd)]
+    log = spark.createDataFrame([*rows, rows[0], (None, *rows[0][1:])], tables.AUTH_RAW)
+    log.write.parquet(f"{scratch}/data/auth_log.parquet")
+    scored = [model_jobs.score_auth_log(spark, f"{scratch}/data", f"{scratch}/model", threshold=0.5)]
+    for name, packed in (("plain", "none"), ("packed", "gzip")):
+        log.write.options(**tables.TEXT_OPTIONS).csv(f"{scratch}/{name}", compression=packed)
+        scored += [model_jobs.score_text_log(spark, f"{scratch}/{name}", f"{scratch}/model", threshold=0.5, gzip_text=g) for g in (True, False)]
+    expected = sorted(map(tuple, scored[0].collect()))
+    assert sorted(r[1] for r in expected) == sorted([*odd, odd[0]])
+    assert all(sorted(map(tuple, s.collect())) == expected for s in scored[1:])
+
+
+def test_threshold_report_agrees_with_the_tuning(spark, small_dir, scratch):
+    report = {(r["window"], r["threshold_name"]): r for r in model_jobs.tuned_threshold_report(spark, small_dir, artifact_path=f"{scratch}/a").collect()}
+    tuned = model_jobs.tune_auth_threshold(spark, small_dir).first()
+    assert report.keys() == set(model_jobs.REPORTED)
+    for r in report.values():
+        assert r["true_positives"] + r["false_negatives"] == r["redteam"] and r["false_positives"] + r["true_negatives"] == r["normal"]
+    assert report["validation", "selected"]["time_end"] <= tuned["validation_boundary"] < report["test", "selected"]["time_start"]
+    assert report["test", "selected"]["threshold"] == report["validation", "selected"]["threshold"] == tuned["selected_threshold"]
+    assert report["test", "default"]["redteam_recall"] == tuned["test_recall_at_half"]
+    assert report["test", "default"]["roc_auc"] == report["test", "selected"]["roc_auc"]
+    with pytest.raises(ValueError, match="must differ"):
+        model_jobs.tune_auth_threshold(spark, small_dir, model_path=f"{scratch}/x", artifact_path=f"{scratch}/x")

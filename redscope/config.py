@@ -37,6 +37,9 @@ SINGLE_WINDOW_CELL_LIMIT = 200_000
 # New files that a stream takes into one micro-batch; a backlog is spread over several.
 STREAM_FILES_PER_BATCH = 1000
 
+# Hours after a window's end until its alert count is reported as final.
+LATE_ALERT_HOURS = 6
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

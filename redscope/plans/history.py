@@ -23,7 +23,8 @@ from redscope.sources import sinks, tables
 PERIODS = ["train", "validation", "test", "after"]
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable events of the log with ``is_redteam``."""
     events = quality.accepted_auth(tables.auth_log(spark, data_dir))
     return labeling.attach_redteam(events, tables.redteam_keys(spark, data_dir))
 
@@ -236,7 +237,8 @@ def log_period_bounds(times: DataFrame) -> tuple[float | None, float | None, int
     return a, b, int(head["last"])
 
 
-def _period(a: float, b: float, last: int):
+def log_period(a: float, b: float, last: int) -> Column:
+    """The period of ``event_time`` between the bounds of ``log_period_bounds``."""
     t = F.col("event_time")
     return (F.when(t > F.lit(last), F.lit("after")).when(t <= F.lit(a), F.lit("train"))
             .when(t <= F.lit(b), F.lit("validation")).otherwise(F.lit("test")))
@@ -244,14 +246,14 @@ def _period(a: float, b: float, last: int):
 
 def period_before_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, classes and time range of the train / validation / test / after periods of the full log."""
-    times = _time_counts(_labelled(spark, data_dir))
+    times = _time_counts(labelled_events(spark, data_dir))
     a, b, last = log_period_bounds(times)
     names = spark.createDataFrame([(p,) for p in PERIODS], "period string")
     if last is None:
         counts = spark.createDataFrame([], "period string, rows bigint, redteam bigint, min_event_time bigint, "
                                            "max_event_time bigint")
     else:
-        counts = times.groupBy(_period(a, b, last).alias("period")).agg(
+        counts = times.groupBy(log_period(a, b, last).alias("period")).agg(
             F.sum("rows").alias("rows"), F.sum("redteam").alias("redteam"),
             F.min("event_time").alias("min_event_time"), F.max("event_time").alias("max_event_time"))
     j = names.join(counts, "period", "left")
@@ -288,13 +290,13 @@ def train_period_negative_sample(spark: SparkSession, data_dir: str, output_dir:
     quality.require(negative_ratio >= 1 and max_negatives >= 1, "negative_ratio and max_negatives must be at least 1")
     out = output_dir or config.fresh_work_dir(spark, "period-sample")
     sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.AUTH_LOG))
-    labelled = _labelled(spark, data_dir)
+    labelled = labelled_events(spark, data_dir)
     times = _time_counts(labelled)
     a, b, last = log_period_bounds(times)
     quality.require(last is not None, "no event matches a red-team key")
-    counts = {r["period"]: r for r in times.groupBy(_period(a, b, last).alias("period")).agg(
+    counts = {r["period"]: r for r in times.groupBy(log_period(a, b, last).alias("period")).agg(
         F.sum("rows").alias("rows"), F.sum("redteam").alias("redteam")).collect()}
-    periodised = labelled.withColumn("period", _period(a, b, last)).filter(F.col("period") != "after")
+    periodised = labelled.withColumn("period", log_period(a, b, last)).filter(F.col("period") != "after")
     train_pos = int(counts["train"]["redteam"])
     train_neg = int(counts["train"]["rows"]) - train_pos
     k, _ = sampling.negative_cap(train_pos, train_neg, negative_ratio, max_negatives)
@@ -322,7 +324,7 @@ def train_period_negative_sample(spark: SparkSession, data_dir: str, output_dir:
 
 def group_disjoint_split(spark: SparkSession, data_dir: str, seed: int = config.SEED) -> DataFrame:
     """Users, events and red-team events per split when each source user goes wholly to one split."""
-    labelled = _labelled(spark, data_dir)
+    labelled = labelled_events(spark, data_dir)
     per_user = labelled.groupBy("source_user").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_redteam")).alias("_r"))
     u = seeded_uniform(seed, "source_user")

@@ -18,7 +18,7 @@ from redscope import config
 from redscope.functions.features import auth_feature_columns
 from redscope.functions.missing import finite_time, is_missing
 from redscope.functions.tiers import recommendation
-from redscope.models import logistic
+from redscope.models import logistic, surprise
 from redscope.models.logistic import ModelSpec
 from redscope.operators import labeling, quality, ranking, sampling, splits
 from redscope.plans import alerts as alert_jobs
@@ -101,19 +101,24 @@ def _ranking_row(scored: DataFrame, score: str, positive) -> DataFrame:
 # Auth model
 
 
-def fit_auth_holdout(spark: SparkSession, data_dir: str, seed: int = config.SEED,
-                     require_time: bool = False) -> tuple:
-    """Validate, split 75/25 and fit; returns (model, train, test, rejected)."""
+def auth_holdout(spark: SparkSession, data_dir: str, seed: int = config.SEED,
+                 require_time: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validate and split 75/25; returns (train, test, rejected)."""
     accepted, rejected = split_auth_rows(tables.auth_sample(spark, data_dir), require_time)
     _holdout_gates(_class_counts(accepted, "redteam"), ("normal", "redteam"), config.TEST_FRACTION)
     split = sampling.materialise(
         sampling.stratified_assign(accepted.select(*AUTH_SAMPLE_COLUMNS), list(AUTH_SAMPLE_COLUMNS), "redteam",
                                    ["redteam", "normal"], config.TEST_FRACTION, seed)
     )
-    train = split.filter(F.col("split") == "train").drop("split")
-    test = split.filter(F.col("split") == "test").drop("split")
-    model = logistic.fit(train, AUTH_SPEC)
-    return model, train, test, rejected
+    train, test = (split.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    return train, test, rejected
+
+
+def fit_auth_holdout(spark: SparkSession, data_dir: str, seed: int = config.SEED,
+                     require_time: bool = False) -> tuple:
+    """Validate, split 75/25 and fit; returns (model, train, test, rejected)."""
+    train, test, rejected = auth_holdout(spark, data_dir, seed, require_time)
+    return logistic.fit(train, AUTH_SPEC), train, test, rejected
 
 
 def train_auth_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -519,26 +524,48 @@ def score_alerts(spark: SparkSession, data_dir: str, model_path: str | None = No
 # Baseline and full-log training
 
 
-def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: str | None) -> DataFrame:
-    """Fit an MLlib tree ensemble with balanced class weights on the stratified split; report holdout metrics.
+def holdout_summary(cells: DataFrame, train: DataFrame) -> DataFrame:
+    """train_rows, test_rows, test_redteam, roc_auc and average_precision from the test rows' score cells."""
+    row = ranking.ranking_summary(ranking.cumulative_cells(cells))
+    return row.select(
+        F.lit(train.count()).cast("bigint").alias("train_rows"),
+        (F.col("positives") + F.col("negatives")).cast("bigint").alias("test_rows"),
+        F.col("positives").alias("test_redteam"), "roc_auc", "average_precision",
+    )
+
 
-    Training runs on weighted feature cells like the logistic model; the
-    categorical features enter as sorted category indices.
+def _flags_as_numbers(df: DataFrame) -> DataFrame:
+    return df.withColumns({c: F.col(c).cast("double") for c in ("machine_account", "same_computer")})
+
+
+def boosted_trees():
+    """Gradient-boosted trees over the seven event features."""
+    from pyspark.ml.classification import GBTClassifier
+
+    return GBTClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", maxDepth=4, maxIter=40, stepSize=0.1,
+                         maxBins=256, seed=config.SEED, predictionCol="_prediction")
+
+
+def random_forest():
+    """A random forest over the seven event features.
+
+    It is fitted on weighted feature cells, so rows are not resampled
+    (resampling cells would not resample events); the trees differ by the random
+    feature subsets their splits may use.
     """
+    from pyspark.ml.classification import RandomForestClassifier
+
+    return RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", numTrees=100, maxDepth=8,
+                                  maxBins=256, bootstrap=False, featureSubsetStrategy="sqrt", seed=config.SEED,
+                                  predictionCol="_prediction")
+
+
+def fit_trees(cells: DataFrame, classifier):
+    """Fit a tree ensemble with balanced class weights on feature cells; categories enter as sorted indices."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    model_path = _out(spark, model_path, "tree-model")
-    sinks.ensure_distinct_paths(model_path, tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE))
-    accepted, _ = split_auth_rows(tables.auth_sample(spark, data_dir))
-    _holdout_gates(_class_counts(accepted, "redteam"), ("normal", "redteam"), config.TEST_FRACTION)
-    split = sampling.materialise(
-        sampling.stratified_assign(accepted.select(*AUTH_SAMPLE_COLUMNS), list(AUTH_SAMPLE_COLUMNS), "redteam",
-                                   ["redteam", "normal"], config.TEST_FRACTION, config.SEED)
-    )
-    train_cells = logistic.feature_cells(split.filter(F.col("split") == "train"), AUTH_SPEC)
-    totals = {float(r["_y"]): int(r["n"]) for r in train_cells.groupBy("_y").agg(F.sum("_n").alias("n")).collect()}
+    totals = {float(r["_y"]): int(r["n"]) for r in cells.groupBy("_y").agg(F.sum("_n").alias("n")).collect()}
     n = sum(totals.values())
     w = F.when(F.col("_y") == 1.0, F.lit(n / (2.0 * totals[1.0]))).otherwise(F.lit(n / (2.0 * totals[0.0])))
     idx = [f"_i_{c}" for c in AUTH_CATEGORICAL]
@@ -547,47 +574,55 @@ def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: st
         VectorAssembler(inputCols=idx + AUTH_NUMERIC, outputCol="_features", handleInvalid="keep"),
         classifier,
     ])
-    model = pipeline.fit(train_cells.withColumn("_w", w * F.col("_n")).withColumn(
-        "machine_account", F.col("machine_account").cast("double")).withColumn(
-        "same_computer", F.col("same_computer").cast("double")))
+    return pipeline.fit(_flags_as_numbers(cells.withColumn("_w", w * F.col("_n"))))
+
+
+def tree_scores(model, df: DataFrame, name: str) -> DataFrame:
+    """``df`` plus the ensemble's red-team probability; the flags become numbers."""
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(_flags_as_numbers(df)).select(*df.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _tree_holdout(spark: SparkSession, data_dir: str, classifier, model_path: str | None) -> DataFrame:
+    """Fit on the train part of the stratified split, save the model and report holdout metrics."""
+    model_path = _out(spark, model_path, "tree-model")
+    sinks.ensure_distinct_paths(model_path, tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE))
+    train, test, _ = auth_holdout(spark, data_dir)
+    model = fit_trees(logistic.feature_cells(train, AUTH_SPEC), classifier)
     model.write().save(model_path)
-    test = split.filter(F.col("split") == "test").withColumn(
-        "machine_account", F.col("machine_account").cast("double")).withColumn(
-        "same_computer", F.col("same_computer").cast("double"))
-    scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
-    row = _ranking_row(scored, "score", F.col("redteam") == "redteam")
-    counts = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"))
-    return row.withColumn("_one", F.lit(1)).join(counts.withColumn("_one", F.lit(1)), "_one").select(
-        F.col("train_rows").cast("bigint"),
-        (F.col("positives") + F.col("negatives")).cast("bigint").alias("test_rows"),
-        F.col("positives").alias("test_redteam"),
-        "roc_auc",
-        "average_precision",
-    )
+    scored = tree_scores(model, test, "score")
+    return holdout_summary(ranking.score_cells(scored, "score", F.col("redteam") == "redteam"), train)
 
 
 def tree_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Gradient-boosted trees with balanced class weights on the same stratified split."""
-    from pyspark.ml.classification import GBTClassifier
-
-    gbt = GBTClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", maxDepth=4, maxIter=40, stepSize=0.1,
-                        maxBins=256, seed=config.SEED, predictionCol="_prediction")
-    return _tree_holdout(spark, data_dir, gbt, model_path)
+    """Gradient-boosted trees with balanced class weights on the same stratified split as the logistic model."""
+    return _tree_holdout(spark, data_dir, boosted_trees(), model_path)
 
 
 def forest_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """A random forest with balanced class weights on the same stratified split.
+    """A random forest with balanced class weights on the same stratified split as the logistic model."""
+    return _tree_holdout(spark, data_dir, random_forest(), model_path)
+
+
+def anomaly_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Rank the holdout events by unusualness, learned from the train events without their labels."""
+    model_path = _out(spark, model_path, "surprise-model")
+    sinks.ensure_distinct_paths(model_path, tables.table_path(data_dir, tables.AUTH_SAMPLE_TABLE))
+    train, test, _ = auth_holdout(spark, data_dir)
+    model = surprise.fit(train.groupBy(*AUTH_FEATURES).agg(F.count(F.lit(1)).alias("n")), AUTH_FEATURES, "n")
+    surprise.save(model, model_path)
+    positive = F.col("redteam") == "redteam"
+    cells = test.groupBy(*AUTH_FEATURES).agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
+    scored = surprise.score(surprise.load(spark, model_path), cells, "score")
+    return holdout_summary(scored.groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")), train)
 
-    The forest is fitted on weighted feature cells, so its rows are not
-    resampled (resampling cells would not resample events); the trees differ
-    by the random feature subsets their splits may use.
-    """
-    from pyspark.ml.classification import RandomForestClassifier
 
-    forest = RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", numTrees=100, maxDepth=8,
-                                    maxBins=256, bootstrap=False, featureSubsetStrategy="sqrt", seed=config.SEED,
-                                    predictionCol="_prediction")
-    return _tree_holdout(spark, data_dir, forest, model_path)
+def class_cells(counts: DataFrame, features: list[str]) -> DataFrame:
+    """Training cells (features, ``_y``, ``_n``) from ``redteam`` and ``normal`` counts per feature combination."""
+    sides = F.array(F.struct(F.lit(1.0).alias("_y"), F.col("redteam").alias("_n")),
+                    F.struct(F.lit(0.0).alias("_y"), F.col("normal").alias("_n")))
+    return counts.select(*features, F.inline(sides)).filter(F.col("_n") > 0)
 
 
 def full_log_training(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -598,11 +633,7 @@ def full_log_training(spark: SparkSession, data_dir: str, model_path: str | None
     """
     events = quality.accepted_auth(tables.auth_log(spark, data_dir))
     counts = labeling.labelled_counts(events, tables.redteam_keys(spark, data_dir), auth_feature_columns())
-    feats = list(AUTH_CATEGORICAL) + list(AUTH_NUMERIC)
-    cells = counts.select(*feats, F.lit(1.0).alias("_y"), F.col("redteam").alias("_n")).unionByName(
-        counts.select(*feats, F.lit(0.0).alias("_y"), F.col("normal").alias("_n"))
-    ).filter(F.col("_n") > 0)
-    cells = sampling.materialise(cells)
+    cells = sampling.materialise(class_cells(counts, AUTH_FEATURES))
     model = logistic.fit_on_cells(cells, AUTH_SPEC)
     path = _out(spark, model_path, "full-log-model")
     sinks.ensure_distinct_paths(path, tables.table_path(data_dir, tables.AUTH_LOG))

@@ -33,9 +33,11 @@ from redscope.functions.hashing import content_key, seeded_uniform
 from redscope.functions.missing import integer_time
 from redscope.functions.scorecard import load_scorecard
 from redscope.functions.tiers import ESCALATE, INVESTIGATE, LOWER_PRIORITY, recommendation
+from redscope.models import logistic
 from redscope.operators import labeling, quality, sampling
+from redscope.plans import models
 from redscope.plans.sql_fragments import LABELLED_CTE, alert_score_sql, auth_score_sql
-from redscope.schemas import ALERT, AUTH_COLUMNS, AUTH_RAW
+from redscope.schemas import ALERT, AUTH_CLASSES, AUTH_COLUMNS, AUTH_RAW
 from redscope.sources import sinks, tables
 
 FEATURE_OUTPUT = ["time", "authentication_type", "logon_type", "orientation", "success", "hour_of_day",
@@ -178,6 +180,28 @@ def stream_triage_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.read.parquet(f"{out}/scored")
 
 
+def start_score_text(records: DataFrame, model_path: str, threshold: float, out: str, available_now: bool = True) -> list:
+    """Start scoring arriving text records with a saved model, and the quarantine of rejected ones."""
+    model = logistic.load(model_path, records.sparkSession, AUTH_CLASSES)
+    return [
+        _file_sink(models.score_raw_log(model, records, threshold), f"{out}/scored", f"{out}/_checkpoints/scored", available_now),
+        _file_sink(_quarantine(records), f"{out}/quarantine", f"{out}/_checkpoints/quarantine", available_now),
+    ]
+
+
+def stream_score_text_log(spark: SparkSession, folder: str, model_path: str, threshold_artifact: str, output_dir: str | None = None,
+                          max_files: int = config.STREAM_FILES_PER_BATCH) -> DataFrame:
+    """Score the text log files that arrive in a folder, plain or gzip, with a tuned model and its saved threshold.
+
+    A restart with the same output folder goes on after the last committed files.
+    """
+    out = output_dir or config.fresh_work_dir(spark, "stream-text")
+    sinks.ensure_distinct_paths(out, folder, model_path, threshold_artifact)
+    threshold = models.resolve_threshold(spark, artifact_path=threshold_artifact)
+    run_available(start_score_text(tables.stream_auth_text(spark, folder, max_files), model_path, threshold, out))
+    return spark.read.parquet(f"{out}/scored")
+
+
 # ---------------------------------------------------------------------------
 # State tables
 
@@ -301,6 +325,62 @@ def stream_alert_volume_hourly(spark: SparkSession, data_dir: str, threshold: fl
     return hourly_alert_state(spark, out)
 
 
+# ---------------------------------------------------------------------------
+# Sliding alert windows
+
+RATE_STATE = "window_start timestamp_ntz, window_end timestamp_ntz, alerts bigint, latest timestamp_ntz, closed boolean"
+
+
+def start_alert_rate(alerts: DataFrame, out: str, late_hours: int = config.LATE_ALERT_HOURS, available_now: bool = True) -> list:
+    """Start counting alerts in windows of an hour that start every 15 minutes.
+
+    Spark's state store holds one small row per window.  A watermark of Spark's
+    own would drop alerts that come after it, so windows are closed here: once the
+    latest alert is ``late_hours`` past a window's end, its count goes to the
+    ``closed`` table.  A still later alert is added to it and writes the corrected
+    count there under its batch; the highest count of a window holds.
+    """
+    windows = alerts.groupBy(F.window("created_at", "1 hour", "15 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.max("created_at").alias("latest"))
+    state_dir = f"{out}/windows"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before = _read_version(batch.sparkSession, state_dir, RATE_STATE, before=batch_id)
+        known = before.withColumn("reported", F.when(F.col("closed"), F.col("alerts")))
+        new = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "alerts", "latest",
+                           F.lit(False).alias("closed"), F.lit(None).cast("bigint").alias("reported"))
+        merged = sampling.materialise(known.unionByName(new).groupBy("window_start", "window_end").agg(
+            *[F.max(c).alias(c) for c in ("alerts", "latest", "reported")]))
+        horizon = merged.agg((F.max("latest") - F.make_dt_interval(hours=F.lit(late_hours))).alias("h")).first()["h"]
+        merged = merged.withColumn("closed", F.coalesce(F.col("window_end") <= F.lit(horizon).cast("timestamp_ntz"), F.lit(False)))
+        final = merged.filter("closed AND (reported IS NULL OR alerts > reported)").select("window_start", "window_end", "alerts")
+        final.coalesce(1).write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
+        _write_version(merged.drop("reported"), state_dir, batch_id)
+
+    return [_batch_sink(windows, merge, f"{out}/_checkpoints/windows", available_now, mode="update")]
+
+
+def alert_rate_state(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of all windows so far, open and closed."""
+    return _read_version(spark, f"{out}/windows", RATE_STATE).select("window_start", "window_end", "alerts")
+
+
+def alert_rate_window_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                             late_hours: int = config.LATE_ALERT_HOURS) -> DataFrame:
+    """Alerts per sliding hour over the alert stream; late alerts count in the windows of their creation time."""
+    out = output_dir or config.fresh_work_dir(spark, "stream-alert-rate")
+    sinks.ensure_distinct_paths(out, tables.table_path(data_dir, tables.ALERT_QUEUE))
+    run_available(start_alert_rate(alert_stream(spark, data_dir), out, late_hours))
+    return alert_rate_state(spark, out)
+
+
+ALERT_RATE_WINDOW_STREAM_SQL = """
+WITH w AS (SELECT time_bucket(INTERVAL 15 MINUTE, created_at) - k * INTERVAL 15 MINUTE AS window_start
+           FROM alert_queue, range(4) r(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS alerts FROM w GROUP BY window_start
+"""
+
+
 # ---------------------------------------------------------------------------
 # Bounded uniform sample
 

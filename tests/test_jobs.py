@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from redscope.plans import alerts, history, models, prepare, scorecard
+from redscope.models import logistic, surprise
+from redscope.plans import alerts, history, models, periods, prepare, scorecard
 from redscope.sources import tables
 
 MISSING = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA"]
@@ -168,3 +169,79 @@ def test_alert_model_scores_every_usable_alert(spark, small_dir, scratch):
     assert len(found) == usable.count() and found["actionable_probability"].between(0, 1).all()
     tiers = pd.cut(found["actionable_probability"], [-1, 0.5, 0.8, 2], right=False, labels=False)
     assert found.groupby(tiers)["triage_recommendation"].nunique().eq(1).all()
+
+
+def _periods(log: pd.DataFrame) -> pd.Series:
+    times = log.loc[log["redteam"], "t"]
+    a, b = np.quantile(times, [0.5, 0.75])
+    return pd.Series(np.select([log["t"] > times.max(), log["t"] <= a, log["t"] <= b], ["after", "train", "validation"], "test"), log.index)
+
+
+def _scores(spark, path: str, rows: pd.DataFrame) -> np.ndarray:
+    model = logistic.load(path, spark, ("normal", "redteam"))
+    scored = logistic.positive_probability(model, spark.createDataFrame(rows.assign(row=range(len(rows)))), "score").toPandas()
+    return scored.sort_values("row")["score"].to_numpy().round(12)
+
+
+def test_whole_periods_judge_the_model(spark, small_dir, scratch, log):
+    found = periods.natural_period_evaluation(spark, small_dir, model_path=f"{scratch}/m", artifact_path=f"{scratch}/a").toPandas()
+    report = found.set_index(["period", "threshold_name"])
+    period, score, y = _periods(log), _scores(spark, f"{scratch}/m", log[[*CATEGORICAL, *NUMERIC]]), log["redteam"].to_numpy()
+    chosen = (period == "validation").to_numpy()
+    reached = [s for s in set(score[chosen]) if (score[chosen & y] >= s).mean() >= 0.9]
+    for (p, name), row in report.iterrows():
+        there = (period == p).to_numpy()
+        assert (row["redteam"], row["normal"]) == (y[there].sum(), (~y[there]).sum())
+        assert np.allclose([row["roc_auc"], row["average_precision"]], _metrics(score[there], y[there], np.ones(there.sum())))
+        threshold = 0.5 if name == "default" else max(reached)
+        assert row["threshold"] == pytest.approx(threshold)
+        assert row["true_positives"] == (score[there & y] >= threshold).sum() and row["false_positives"] == (score[there & ~y] >= threshold).sum()
+    document = json.loads(next(Path(scratch, "a").glob("*.json")).read_text())
+    assert document["selected_threshold"] == report.loc[("test", "selected"), "threshold"]
+    assert [m["average_precision"] for m in document["metrics"]] == found["average_precision"].tolist()
+
+
+def test_history_model_sees_only_earlier_events(spark, small_dir, scratch, log):
+    found = periods.history_feature_model(spark, small_dir, model_path=f"{scratch}/m").toPandas().set_index("features")
+    rows = log.copy()
+    for entity, column in (("user", "source_user"), ("host", "source_computer")):
+        past: dict[str, list] = {}
+        for name, group in log.sort_values("t").groupby([column, "t"], sort=True):
+            before = past.setdefault(name[0], [0, set(), None])
+            values = [before[0], len(before[1]), 2**periods.NO_PREVIOUS if before[2] is None else name[1] - before[2]]
+            for c, v in zip(periods.HISTORY, values, strict=True):
+                rows.loc[group.index, f"{entity}_{c}"] = np.floor(np.log2(v + 1) + 0.5)
+            past[name[0]] = [before[0] + len(group), before[1] | set(group["destination_computer"]), name[1]]
+    period = _periods(log)
+    test, y = rows[period == "test"], log.loc[period == "test", "redteam"].to_numpy()
+    for name, features in (("event", []), ("event_and_history", periods.HISTORY_FEATURES)):
+        score = _scores(spark, f"{scratch}/m/{name}", test[[*CATEGORICAL, *NUMERIC, *features]])
+        row = found.loc[name]
+        assert (row["train_rows"], row["test_rows"], row["test_redteam"]) == ((period == "train").sum(), len(test), y.sum())
+        assert np.allclose([row["roc_auc"], row["average_precision"]], _metrics(score, y, np.ones(len(y))))
+
+
+def test_only_the_model_that_wins_is_tested(spark, small_dir, scratch):
+    board = periods.model_leaderboard(spark, small_dir, model_path=f"{scratch}/m").toPandas()
+    assert board["candidate"].tolist() == ["boosted_trees", "logistic", "random_forest"]
+    best = board["validation_average_precision"].idxmax()
+    assert board.index[board["selected"]].tolist() == board.index[board["test_roc_auc"].notna()].tolist() == [best]
+    assert Path(scratch, "m/pipeline").is_dir()
+
+
+def test_surprise_of_two_features(spark, scratch):
+    # Made-up events: b depends on a.
+    rows = [("x", True, 6), ("x", False, 2), ("y", False, 3)]
+    model = surprise.fit(spark.createDataFrame(rows, "a string, b boolean, n int"), ["a", "b"], "n")
+    surprise.save(model, f"{scratch}/m")
+    probes = [("x", True), ("x", False), ("y", True), ("new", True)]
+    found = surprise.score(surprise.load(spark, f"{scratch}/m"), spark.createDataFrame(probes, "a string, b boolean"), "s").collect()
+    expected = {("x", True): 9 / 14 * 7 / 11, ("x", False): 9 / 14 * 3 / 11, ("y", True): 4 / 14 * 1 / 6, ("new", True): 1 / 14 * 1 / 3}
+    assert {(r["a"], r["b"]): r["s"] for r in found} == {k: round(-np.log(p), 9) for k, p in expected.items()}
+
+
+def test_anomaly_baseline_uses_the_common_holdout(spark, small_dir, scratch):
+    found = models.anomaly_baseline(spark, small_dir, model_path=f"{scratch}/m").first()
+    split = models.train_auth_model(spark, small_dir).first()
+    assert [found[c] for c in ("train_rows", "test_rows", "test_redteam")] == [split[c] for c in ("train_rows", "test_rows", "test_redteam")]
+    assert 0 <= found["roc_auc"] <= 1

@@ -14,6 +14,7 @@ MODULES = [
     "redscope.plans.alerts",
     "redscope.plans.history",
     "redscope.plans.prepare",
+    "redscope.plans.signals",
     "redscope.streaming.jobs",
 ]
 

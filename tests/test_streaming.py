@@ -150,3 +150,47 @@ def test_stream_sample_counts_copies_that_arrive_in_different_batches(spark, sma
     streamed = jobs.negative_sample_state(spark, out)
     assert streamed.count() == 250
     assert _sorted(streamed) == _sorted(batch)
+
+
+def test_sliding_windows_count_late_alerts_and_survive_restarts(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from redscope.schemas import ALERT
+
+    start = datetime(2026, 3, 2)
+    # Made-up creation times in minutes, in the order of arrival; the last file holds alerts of long closed windows.
+    arrivals = [[5, 20, 20, 61], [500, 7], [900, 899, 880], [3, 480, 900]]
+    out, folder = f"{scratch}/out", f"{scratch}/in"
+
+    def arrive(minutes: list[int]) -> None:
+        rows = [(i, start + timedelta(minutes=m), *[None] * 10) for i, m in enumerate(minutes)]
+        spark.createDataFrame(rows, ALERT).coalesce(1).write.mode("append").parquet(f"{folder}/alert_queue.parquet")
+        jobs.run_available(jobs.start_alert_rate(jobs.alert_stream(spark, folder), out, late_hours=2))
+
+    expected: dict[int, int] = {}
+    for minutes in arrivals:
+        arrive(minutes)
+        for m in minutes:
+            for k in range(4):
+                first = (m // 15 - k) * 15
+                expected[first] = expected.get(first, 0) + 1
+        found = {int((r["window_start"] - start).total_seconds() // 60): r["alerts"] for r in jobs.alert_rate_state(spark, out).collect()}
+        assert found == expected
+    closed = spark.read.parquet(f"{out}/closed").groupBy("window_start").agg(F.max("alerts").alias("n"), F.count("*").alias("times")).collect()
+    final = {int((r["window_start"] - start).total_seconds() // 60): r["n"] for r in closed}
+    assert final == {w: n for w, n in expected.items() if w + 60 <= 900 - 120}
+    assert {r["times"] for r in closed} >= {1, 2}  # late alerts corrected some windows
+
+
+def test_text_files_are_scored_as_they_arrive(spark, small_dir, scratch):
+    from redscope.plans import models
+
+    models.tune_auth_threshold(spark, small_dir, model_path=f"{scratch}/m", artifact_path=f"{scratch}/a")
+    log = tables.auth_log(spark, small_dir)
+    halves = [log.filter(F.col("success") == "Success"), log.filter(~F.col("success").eqNullSafe("Success"))]
+    for part, packing in zip(halves, ("none", "gzip"), strict=True):
+        part.coalesce(1).write.mode("append").options(**tables.TEXT_OPTIONS).csv(f"{scratch}/logs", compression=packing)
+        streamed = jobs.stream_score_text_log(spark, f"{scratch}/logs", f"{scratch}/m", f"{scratch}/a", f"{scratch}/out", max_files=1)
+    batch = models.score_text_log(spark, f"{scratch}/logs", f"{scratch}/m", threshold_artifact=f"{scratch}/a", gzip_text=False)
+    table = models.score_auth_log(spark, small_dir, f"{scratch}/m", threshold_artifact=f"{scratch}/a")
+    assert _sorted(streamed) == _sorted(batch) == _sorted(table)

@@ -31,7 +31,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redscope.operators.sampling import materialise
@@ -186,6 +186,16 @@ def coefficients(model: PipelineModel, spec: ModelSpec, spark: SparkSession) ->
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def terms(model: PipelineModel, spec: ModelSpec) -> dict[str, Column]:
+    """What each feature adds to the log-odds, as columns over ``model.transform``'s rows; an unseen category adds 0."""
+    values = iter(float(v) for v in model.stages[-1].coefficients.toArray())
+    found = {}
+    for column, labels in zip(spec.categorical, model.stages[0].labelsArray):
+        table = [F.lit(x) for label in labels for x in (label, next(values))]
+        found[column] = F.coalesce(F.create_map(*table)[F.col(column)], F.lit(0.0))
+    return found | {column: F.col(f"_z_{column}") * next(values) for column in spec.numeric}
+
+
 def save(model: PipelineModel, spec: ModelSpec, path: str, spark: SparkSession) -> None:
     """Save the pipeline and its class names (the pipeline format is data, not executable code)."""
     model.write().save(f"{path}/pipeline")

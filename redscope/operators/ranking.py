@@ -214,3 +214,19 @@ def binned_cells(df: DataFrame, score: str, positive: Column | str, bins: int =
         F.sum(F.when(pos, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(~pos, 1).otherwise(0)).alias("neg"),
     )
+
+
+def numbered(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
+    """``df`` with its rows numbered from 1 in the given order, which must be total.
+
+    Rows are sorted in ranges of the order; a table with one row per range
+    tells each of them how many rows come before.
+    """
+    from redscope.operators.sampling import materialise
+
+    placed = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_row", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.col("_row") - F.shiftleft("_range", 33)
+    return placed.join(offsets, "_range").withColumn(name, F.col("_before") + inside + 1).drop("_row", "_range", "_before")

@@ -93,6 +93,17 @@ ALERT = StructType(
     ]
 )
 
+# What analysts did with alerts.
+TRIAGE = StructType(
+    [
+        StructField("entry_id", LongType(), True),
+        StructField("alert_id", LongType(), True),
+        StructField("acted_at", TimestampNTZType(), True),
+        StructField("action", StringType(), True),
+        StructField("analyst", StringType(), True),
+    ]
+)
+
 FEATURE_WEIGHTS = StructType(
     [
         StructField("weight_id", LongType(), True),

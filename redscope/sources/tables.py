@@ -1,4 +1,4 @@
-"""Readers for the five tables the jobs work on.
+"""Readers for the tables the jobs work on.
 
 Tables live as Parquet files (``<dir>/<name>.parquet``).  Each reader selects
 the declared columns by name, so the scan reads only what a job uses and a
@@ -21,12 +21,14 @@ from redscope.schemas import (
     FEATURE_WEIGHTS,
     REDTEAM_COLUMNS,
     REDTEAM_RAW,
+    TRIAGE,
 )
 
 AUTH_LOG = "auth_log"
 REDTEAM_KEYS = "redteam_keys"
 AUTH_SAMPLE_TABLE = "auth_sample"
 ALERT_QUEUE = "alert_queue"
+TRIAGE_LOG = "triage_log"
 FEATURE_WEIGHTS_TABLE = "feature_weights"
 
 
@@ -71,6 +73,10 @@ def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, ALERT_QUEUE, ALERT)
 
 
+def triage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, TRIAGE_LOG, TRIAGE)
+
+
 def feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, FEATURE_WEIGHTS_TABLE, FEATURE_WEIGHTS)
 

@@ -352,7 +352,7 @@ def start_alert_rate(alerts: DataFrame, out: str, late_hours: int = config.LATE_
         merged = sampling.materialise(known.unionByName(new).groupBy("window_start", "window_end").agg(
             *[F.max(c).alias(c) for c in ("alerts", "latest", "reported")]))
         horizon = merged.agg((F.max("latest") - F.make_dt_interval(hours=F.lit(late_hours))).alias("h")).first()["h"]
-        merged = merged.withColumn("closed", F.coalesce(F.col("window_end") <= F.lit(horizon).cast("timestamp_ntz"), F.lit(False)))
+        merged = merged.withColumn("closed", F.coalesce(F.col("window_end") <= F.lit(horizon and horizon.isoformat(" ")).cast("timestamp_ntz"), F.lit(False)))
         final = merged.filter("closed AND (reported IS NULL OR alerts > reported)").select("window_start", "window_end", "alerts")
         final.coalesce(1).write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
         _write_version(merged.drop("reported"), state_dir, batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-TABLES = ["auth_log", "redteam_keys", "auth_sample", "alert_queue", "feature_weights"]
+TABLES = ["auth_log", "redteam_keys", "auth_sample", "alert_queue", "triage_log", "feature_weights"]
 
 
 def data_root() -> str:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from redscope.models import logistic, surprise
-from redscope.plans import alerts, history, models, periods, prepare, scorecard
+from redscope.plans import alert_models, alerts, history, incidents, links, models, periods, prepare, pseudonyms, scorecard
 from redscope.sources import tables
 
 MISSING = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA"]
@@ -245,3 +245,95 @@ def test_anomaly_baseline_uses_the_common_holdout(spark, small_dir, scratch):
     split = models.train_auth_model(spark, small_dir).first()
     assert [found[c] for c in ("train_rows", "test_rows", "test_redteam")] == [split[c] for c in ("train_rows", "test_rows", "test_redteam")]
     assert 0 <= found["roc_auc"] <= 1
+
+
+def test_incidents_end_after_a_pause(spark):
+    draw = np.random.default_rng(3)
+    # Made-up flagged events: two accounts, one of them never quiet for long.
+    rows = [("busy", int(t), f"C{t % 5}", "D1", 0.5 + t % 7 / 20, bool(t % 11 == 0)) for t in range(-9000, 90_000, 700)]
+    rows += [("calm", int(t), f"C{draw.integers(3)}", f"D{draw.integers(3)}", 0.9, False) for t in np.cumsum(draw.choice([0, 5, 3600, 3601, 90_000], 300))]
+    flagged = spark.createDataFrame(rows, "source_user string, event_time long, source_computer string, destination_computer string, redteam_score double, is_redteam boolean")
+    expected = []
+    for user in ("busy", "calm"):
+        group: list[tuple] = []
+        for row in [*sorted(r for r in rows if r[0] == user), (user, 10**12, *rows[0][2:])]:
+            if group and row[1] - group[-1][1] > 3600:
+                expected.append((user, group[0][1], group[-1][1], len(group), len({r[2] for r in group}), len({r[3] for r in group}), max(r[4] for r in group), sum(r[5] for r in group)))
+                group = []
+            group.append(row)
+    assert sorted(map(tuple, incidents.incidents(flagged.repartition(5)).collect())) == sorted(expected)
+
+
+def test_incidents_hold_all_flagged_events(spark, small_dir, scratch, log):
+    models.tune_auth_threshold(spark, small_dir, model_path=f"{scratch}/m", artifact_path=f"{scratch}/a")
+    found = incidents.auth_incidents(spark, small_dir, f"{scratch}/m", f"{scratch}/a").toPandas()
+    flagged = _scores(spark, f"{scratch}/m", log[[*CATEGORICAL, *NUMERIC]]) >= round(models.resolve_threshold(spark, artifact_path=f"{scratch}/a"), 12)
+    assert found["events"].sum() == flagged.sum() and found["redteam"].sum() == (flagged & log["redteam"]).sum()
+    assert set(found["source_user"]) == set(log.loc[flagged, "source_user"])
+
+
+def test_keys_replace_names_one_to_one(spark, small_dir, log):
+    found = pseudonyms.deidentify_auth_log(spark, small_dir).toPandas()
+    assert len(found) == len(log)
+    assert found.groupby("period").size().to_dict() == _periods(log).value_counts().to_dict()
+    for columns in pseudonyms.NAMES.values():
+        # How often each pair of values occurs does not depend on their names.
+        assert sorted(found.groupby([f"{c}_key" for c in columns]).size()) == sorted(log.groupby(columns).size())
+        keys, names = (pd.concat([table[c] for c in wanted]) for table, wanted in ((found, [f"{c}_key" for c in columns]), (log, columns)))
+        assert sorted(keys.value_counts()) == sorted(names.value_counts())
+    assert not set(log["source_user"]) & set(found.astype(str).to_numpy().ravel())
+
+
+def test_worklist_ranks_open_cases_with_reasons(spark, small_dir, scratch):
+    found = alert_models.analyst_worklist(spark, small_dir, model_path=f"{scratch}/m").toPandas().sort_values("rank")
+    queue = pd.read_parquet(f"{small_dir}/alert_queue.parquet")
+    shared = [c for c in queue.columns if c not in ("alert_id", "disposition")]
+    cases = queue.groupby(shared, dropna=False).agg(alert_id=("alert_id", "min"), alerts=("alert_id", "size"), verdicts=("disposition", "count")).reset_index()
+    cases = cases[cases["verdicts"] == 0].set_index("alert_id")
+    assert found["rank"].tolist() == list(range(1, len(cases) + 1))
+    assert found.set_index("alert_id")["alerts"].to_dict() == cases["alerts"].to_dict()
+    order = [(-p if p == p else 1, t, i) for p, t, i in zip(found["actionable_probability"], found["created_at"], found["alert_id"], strict=True)]
+    assert order == sorted(order)
+    # Replacing a named reason's value by others lowers the score on average.
+    model = logistic.load(f"{scratch}/m", spark, ("benign", "actionable"))
+    top = cases.loc[found["alert_id"].iloc[0], shared]
+    trained = queue[queue["disposition"].isin(["actionable", "benign"]) & ~queue[shared].isna().any(axis=1) & ~queue[shared].isin(MISSING).any(axis=1)]
+    for reason in found["reasons"].iloc[0]:
+        probes = pd.DataFrame([top] * len(trained)).assign(**{reason: trained[reason].to_numpy()})
+        p = logistic.positive_probability(model, spark.createDataFrame(probes.astype({"failed_logins": int})), "p").toPandas()["p"]
+        assert np.log(p / (1 - p)).mean() < np.log(found["actionable_probability"].iloc[0] / (1 - found["actionable_probability"].iloc[0]))
+
+
+def test_weekly_models_see_only_earlier_alerts(spark, small_dir, scratch):
+    found = alert_models.alert_model_over_time(spark, small_dir).toPandas().set_index("week_start")
+    assert (found["train_rows"].diff().iloc[1:].to_numpy() == found["test_rows"].iloc[:-1].to_numpy()).all()
+    last = found.index[-1]
+    queue = tables.alert_queue(spark, small_dir)
+    queue.filter(F.col("created_at") < F.lit(last)).write.parquet(f"{scratch}/data/alert_queue.parquet")
+    shorter = alert_models.alert_model_over_time(spark, f"{scratch}/data").toPandas().set_index("week_start")
+    pd.testing.assert_frame_equal(shorter, found.iloc[:-1])
+
+
+def test_links_within_a_group_of_accounts_are_expected(spark, scratch):
+    # Made-up links: two groups of accounts that use most of their own group's computers.
+    learned = [(f"u{g}-{a}", f"c{g}-{c}") for g in range(2) for a in range(12) for c in range(10) if (a + c) % 5]
+    asked = [("u0-0", "c0-0"), ("u0-0", "c1-0"), ("u1-5", "c1-5"), ("u1-5", "c0-5"), ("new", "c0-0"), ("u0-0", "new")]
+    columns = "source_user string, destination_computer string"
+    runs = [links.link_scores(spark.createDataFrame(rows, columns).repartition(n), spark.createDataFrame(asked, columns), f"{scratch}/{n}").collect()
+            for n, rows in ((1, learned), (3, learned[::-1]))]
+    scores = [{(r[0], r[1]): r["anomaly_score"] for r in run} for run in runs]
+    assert scores[0] == scores[1] and len(scores[0]) == len(asked)
+    assert scores[0]["u0-0", "c0-0"] < 0.5 < scores[0]["u0-0", "c1-0"] and scores[0]["u1-5", "c1-5"] < 0.5 < scores[0]["u1-5", "c0-5"]
+    assert scores[0]["new", "c0-0"] == scores[0]["u0-0", "new"] == 1.0
+
+
+def test_new_links_are_those_of_later_events_only(spark, small_dir, log):
+    found = links.new_link_anomalies(spark, small_dir).toPandas()
+    cut = log["t"].min() + 0.6 * (log["t"].max() - log["t"].min())
+    pairs = list(zip(log["source_user"], log["destination_computer"], strict=True))
+    before = {p for p, t in zip(pairs, log["t"], strict=True) if t <= cut}
+    new = log[[p not in before for p in pairs]].groupby(["source_user", "destination_computer"]).agg(
+        first_time=("t", "min"), events=("t", "size"), redteam=("redteam", "sum"))
+    got = found.set_index(["source_user", "destination_computer"]).sort_index()
+    assert got[["first_time", "events", "redteam"]].astype(int).equals(new.sort_index().astype(int))
+    assert np.isfinite(got["anomaly_score"]).all()

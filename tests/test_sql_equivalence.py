@@ -15,6 +15,7 @@ MODULES = [
     "redscope.plans.history",
     "redscope.plans.prepare",
     "redscope.plans.signals",
+    "redscope.plans.triage",
     "redscope.streaming.jobs",
 ]
 

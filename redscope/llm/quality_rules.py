@@ -7,12 +7,13 @@ source, set how far a document may lie above what is usual there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redscope.llm.tables import kept, small
@@ -26,6 +27,8 @@ SYMBOLS = r"[#*$%&|<>]"
 SLACK = {"symbol_ratio": 0.02, "dup_line_ratio": 0.2, "repeat_ratio": 0.1, "word_length": 3.0}
 # The usual range ends this many times the distance between the quartiles above the upper quartile.
 FENCE = 3.0
+# Values within this factor count as equal in a quantile sketch.
+STEP = 1.01
 # A group with fewer documents takes the thresholds of its language, or else of all documents.
 MIN_GROUP = 100
 
@@ -78,28 +81,48 @@ def _counted(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(count, schema)
 
 
-def thresholds(measured: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``source`` the highest value of each measure that passes."""
-    sketches = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK])
-    sketches = kept(sketches, "quality-sketches")
-    by_lang = sketches.groupBy("lang").agg(F.sum("n").alias("lang_n"), *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in SLACK])
-    overall = sketches.agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in SLACK])
-    groups = sketches.alias("s").join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(overall))
-    limits = []
-    for measure, slack in SLACK.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(measure)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{measure}")).otherwise(F.col(f"all_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + FENCE * (high - low) + slack).alias(f"max_{measure}"))
-    return kept(groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits), "quality-thresholds")
+def _quartiles(sketches: DataFrame, *by: str) -> DataFrame:
+    """Merge sketches by the given columns: ``n`` documents per measure, and the ``low`` and ``high`` quartile."""
+    merged = sketches.groupBy(*by, "measure", "step").agg(F.sum("n").alias("n"))
+    all_steps = Window.partitionBy(*by, "measure")
+    placed = merged.withColumns({"below": F.sum("n").over(all_steps.orderBy("step")), "all": F.sum("n").over(all_steps)})
+    value = F.coalesce(F.pow(F.lit(STEP), F.col("step")), F.lit(0.0))
+    low, high = (F.min(F.when(F.col("below") >= q * F.col("all"), value)) for q in (0.25, 0.75))
+    return placed.groupBy(*by, "measure").agg(F.first("all").alias("n"), low.alias("low"), high.alias("high"))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+def thresholds(measured: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+    """Per ``lang`` and ``source`` the highest value of each measure that passes.
+
+    A sketch counts the values between powers of ``STEP``, so its quantiles are
+    exact to that factor, and sketches merge by adding counts.  The same
+    documents give the same thresholds in any order.
+    """
+    step = {m: F.when(F.col(m) > 0, F.ceil(F.log(F.col(m)) / math.log(STEP)).cast("int")) for m in SLACK}  # null: zero
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), step[m].alias("step")) for m in SLACK])
+    sketches = kept(measured.select("lang", "source", F.inline(values)).groupBy("lang", "source", "measure", "step").agg(F.count("*").alias("n")), "quality-sketches")
+    own = _quartiles(sketches, "lang", "source")
+    language = _quartiles(sketches, "lang").select(F.col("lang").alias("_lang"), "measure", F.struct("n", "low", "high").alias("language"))
+    overall = _quartiles(sketches).select("measure", F.struct("low", "high").alias("overall"))
+    groups = own.join(language.withColumnRenamed("measure", "_measure"), F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_measure"))).drop("_measure")
+    groups = groups.join(F.broadcast(overall), "measure")  # one row per measure
+
+    def usual(name: str) -> Column:
+        return F.when(F.col("n") >= min_group, F.col(name)).when(F.col("language.n") >= min_group, F.col(f"language.{name}")).otherwise(F.col(f"overall.{name}"))
+
+    limit = usual("high") + FENCE * (usual("high") - usual("low"))
+    limits = [F.max(F.when(F.col("measure") == m, limit + slack)).alias(f"max_{m}") for m, slack in SLACK.items()]
+    return kept(groups.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(*limits), "quality-thresholds")
+
+
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source", min_group: int = MIN_GROUP) -> DataFrame:
     """One row per document: ``doc_id``, the counts, ``base_failed``, the measures and ``kept``.
 
     A document fails the base rules with fewer than ``MIN_WORDS`` words or with
     more than ``MAX_REPEATED_PERCENT`` percent of its words in repeated phrases;
     a null or empty text fails.  The other documents of a language and source
-    set its thresholds.  Null languages and sources are values of their own.
+    set its thresholds, if there are at least ``min_group`` of them; else those of
+    its language do, or of all documents.  Null languages and sources are values of their own.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
     counted = kept(_counted(rows), "quality-counts")
@@ -112,7 +135,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         "repeat_ratio": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     })
-    limits = small(thresholds(measured.where("NOT base_failed")))
+    limits = small(thresholds(measured.where("NOT base_failed"), min_group))
     joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     over = F.lit(False)
     for measure in SLACK:

@@ -207,6 +207,24 @@ def test_quality_rules(docs, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_quality_thresholds_follow_the_groups_of_any_order(docs):
+    found, again = (quality_rules.judge(d, min_group=8).collect() for d in (docs, docs.repartition(3, "text")))
+    assert in_order(found) == in_order(again)
+
+    def quartile(values: list[float], q: float) -> float:
+        value = sorted(values)[int(np.ceil(q * len(values))) - 1]
+        return 1.01 ** np.ceil(np.log(value) / np.log(1.01)) if value > 0 else 0.0
+
+    good = [r for r in found if not r["base_failed"]]
+    for r in good:
+        groups = ([g for g in good if all(g[c] == r[c] for c in same)] for same in (["lang", "source"], ["lang"], []))
+        usual = next(g for g in groups if len(g) >= 8 or len(g) == len(good))
+        for measure, slack in quality_rules.SLACK.items():
+            low, high = (quartile([g[measure] for g in usual], q) for q in (0.25, 0.75))
+            assert r[f"max_{measure}"] == pytest.approx(high + 3 * (high - low) + slack)
+        assert r["kept"] == all(r[m] <= r[f"max_{m}"] for m in quality_rules.SLACK)
+
+
 def test_quality_classifier_tells_held_out_texts_apart(spark, docs, nothing):
     draw = random.Random(3)
     # Invented texts: good ones use one set of words, bad ones another.

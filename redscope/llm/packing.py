@@ -49,11 +49,11 @@ def tokenize(docs: DataFrame, end_id: int, vocabulary: str | None, id_col: str,
         for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, bounds = encoder(tokenizer).encode(filled(batch.column("text")))
             ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
-            affinity = np.zeros(batch.num_rows, np.int64)
-            for i in range(batch.num_rows):
-                terms = np.unique(ids[bounds[i] : bounds[i + 1]])
-                frequency[terms] += 1
-                affinity[i] = order[terms].min()
+            affinity = np.minimum.reduceat(order[ids], bounds[:-1]).astype(np.int64)
+            held = np.repeat(np.arange(batch.num_rows, dtype=np.int64) * len(frequency), np.diff(bounds)) + ids
+            held.sort()
+            held = held[np.concatenate([[True], held[1:] != held[:-1]])]  # each document's ids once
+            frequency += np.bincount(held % len(frequency), minlength=len(frequency)).astype(np.int32)
             binary = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
             counts = pa.nulls(batch.num_rows, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_no"), pa.array(affinity), binary.cast(pa.binary()), counts], names=names)

@@ -15,7 +15,7 @@ Training runs on *feature cells*: rows are grouped by (features, label) and a
 cell's weight is its row count times its class weight.  The objective is
 identical to the row-level one, and a billion rows collapse to the number of
 distinct feature combinations, so the fit never iterates over raw rows.  Each
-step sums one gradient and one matrix of second derivatives per task.
+step sums one gradient and the second derivatives per task.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import Identifiable
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,54 +64,72 @@ def feature_cells(df: DataFrame, spec: ModelSpec) -> DataFrame:
     )
 
 
-def _optimum(cells: DataFrame, inputs: int) -> np.ndarray:
-    """The coefficients, and last the intercept, that minimise the penalised loss over rows of ``x``, ``y`` and ``w``."""
-    size = inputs + 1
-    penalty = np.ones(size)
+def _optimum(cells: DataFrame, groups: int, inputs: int) -> np.ndarray:
+    """The coefficients that minimise the penalised loss over rows of ``g``, ``x``, ``y`` and ``w``.
+
+    They belong to the ``groups`` categories that ``g`` counts from 0, to the
+    ``inputs`` values of ``x``, and last to the intercept.  A row is in one
+    category only, so their block of second derivatives is diagonal and is
+    eliminated: a field of very many categories costs one row of numbers each.
+    """
+    rest = inputs + 1
+    sizes = np.cumsum([1, groups + rest, groups, groups * rest])
+    penalty = np.ones(groups + rest)
     penalty[-1] = 0.0
 
-    def at(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def at(beta: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss at ``beta`` and Newton's step from there."""
+
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loss, slope, curve = 0.0, np.zeros(size), np.zeros((size, size))
+            part = np.zeros(sizes[-1] + rest * rest)
+            loss, slope, own, cross, curve = np.split(part, sizes)
             for batch in batches:
-                x = np.column_stack([batch.column("x").flatten().to_numpy().reshape(-1, inputs), np.ones(batch.num_rows)])
-                y, w = batch.column("y").to_numpy(), batch.column("w").to_numpy()
-                z = x @ beta
+                x = np.column_stack([batch.column("x").flatten().to_numpy().reshape(batch.num_rows, inputs), np.ones(batch.num_rows)])
+                g, y, w = (batch.column(c).to_numpy() for c in ("g", "y", "w"))
+                z = x @ beta[groups:] + np.append(beta[:groups], 0.0)[g]
                 p = np.exp(-np.logaddexp(0.0, -z))
+                error, bend = w * (p - y), w * p * (1.0 - p)
                 loss += w @ np.logaddexp(0.0, np.where(y == 1.0, -z, z))
-                slope += x.T @ (w * (p - y))
-                curve += (x * (w * p * (1.0 - p))[:, None]).T @ x
-            part = np.concatenate([[loss], slope, curve.ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array([part.tolist()])], names=["part"])
+                slope[:groups] += np.bincount(g, error, groups + 1)[:groups]
+                slope[groups:] += x.T @ error
+                own += np.bincount(g, bend, groups + 1)[:groups]
+                cross += np.column_stack([np.bincount(g, bend * column, groups + 1)[:groups] for column in x.T]).ravel()
+                curve += ((x * bend[:, None]).T @ x).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.list_(pa.float64()))], names=["part"])
 
         parts = cells.mapInArrow(summed, "part array<double>")
         total = parts.select(Summarizer.sum(array_to_vector("part"))).first()[0].toArray()
-        return (total[0] + penalty @ beta**2 / 2, total[1 : size + 1] + penalty * beta,
-                total[size + 1 :].reshape(size, size) + np.diag(penalty))
-
-    beta = np.zeros(size)
-    loss, slope, curve = at(beta)
-    step = np.linalg.solve(curve, slope)
+        loss, slope, own, cross, curve = np.split(total, sizes)
+        slope = slope + penalty * beta
+        own, cross = own + 1.0, cross.reshape(groups, rest)
+        curve = curve.reshape(rest, rest) + np.diag(penalty[groups:])
+        scaled = cross / own[:, None]
+        others = np.linalg.solve(curve - cross.T @ scaled, slope[groups:] - scaled.T @ slope[:groups])
+        return loss[0] + penalty @ beta**2 / 2, np.concatenate([slope[:groups] / own - scaled @ others, others])
+
+    beta = np.zeros(groups + rest)
+    loss, step = at(beta)
     while True:
-        found = at(beta - step)
-        if found[0] > loss * (1 + ROUNDING):
+        reached, following = at(beta - step)
+        if reached > loss * (1 + ROUNDING):
             step = step / 2  # too far: the loss must not rise
             continue
-        beta, settled, before = beta - step, loss - found[0] <= loss * ROUNDING, np.abs(step).max()
-        loss, slope, curve = found
-        step = np.linalg.solve(curve, slope)
+        beta, settled, before = beta - step, loss - reached <= loss * ROUNDING, np.abs(step).max()
+        loss, step = reached, following
         # Steps shrink quadratically near the optimum, until only rounding is left.
         if np.abs(step).max() <= TOLERANCE or (settled and np.abs(step).max() > before / 2):
             return beta
 
 
-def _linear_stage(beta: np.ndarray, spark: SparkSession) -> LinearRegressionModel:
-    """A pipeline stage that adds the log-odds: the linear model through the origin's and each unit vector's log-odds."""
-    inputs = len(beta) - 1
-    points = [(Vectors.sparse(inputs, {}), float(beta[-1]))]
-    points += [(Vectors.sparse(inputs, {i: 1.0}), float(beta[-1] + beta[i])) for i in range(inputs)]
-    lines = LinearRegression(featuresCol="_features", labelCol="_y", predictionCol="_log_odds", solver="normal")
-    return lines.fit(spark.createDataFrame(points, ["_features", "_y"]))
+def _linear_stage(coefficients: np.ndarray, intercept: float) -> LinearRegressionModel:
+    """A pipeline stage that adds the log-odds.
+
+    PySpark has no public way to make a linear model from known coefficients,
+    so the class of the JVM is called as PySpark calls it for other models.
+    """
+    name = "org.apache.spark.ml.regression.LinearRegressionModel"
+    model = LinearRegressionModel(JavaWrapper._new_java_obj(name, Identifiable().uid, Vectors.dense(coefficients), float(intercept)))
+    return model.setFeaturesCol("_features").setPredictionCol("_log_odds")
 
 
 def fit_on_cells(cells: DataFrame, spec: ModelSpec) -> PipelineModel:
@@ -151,10 +171,20 @@ def fit_on_cells(cells: DataFrame, spec: ModelSpec) -> PipelineModel:
     )
     scaler = SQLTransformer(statement=f"SELECT *, {scale_sql} FROM __THIS__")
     assembler = VectorAssembler(inputCols=ohe_cols + z_cols, outputCol="_features")
-    prepared = assembler.transform(scaler.transform(encoder.transform(indexer.transform(weighted))))
-    rows = materialise(prepared.select(vector_to_array("_features").alias("x"), F.col("_y").alias("y"), F.col("_w").alias("w")))
-    beta = _optimum(rows, len(rows.first()["x"]))
-    return PipelineModel(stages=[indexer, encoder, scaler, assembler, _linear_stage(beta, cells.sparkSession)])
+    # The field with the most categories goes by its index, all other inputs by their values.
+    labels = dict(zip(spec.categorical, map(len, indexer.labelsArray), strict=True))
+    largest = max(labels, key=labels.get)
+    others = [c for c in spec.categorical if c != largest]
+    valued = VectorAssembler(inputCols=[f"_ohe_{c}" for c in others] + z_cols, outputCol="_x")
+    prepared = valued.transform(scaler.transform(encoder.transform(indexer.transform(weighted))))
+    rows = materialise(prepared.select(
+        F.col(f"_idx_{largest}").cast("long").alias("g"), vector_to_array("_x").alias("x"), F.col("_y").alias("y"), F.col("_w").alias("w")
+    ))
+    beta = _optimum(rows, labels[largest], sum(labels[c] for c in others) + len(z_cols))
+    before = sum(labels[c] for c in others[: spec.categorical.index(largest)])
+    grouped, rest = np.split(beta, [labels[largest]])
+    ordered = np.concatenate([rest[:before], grouped, rest[before:-1]])
+    return PipelineModel(stages=[indexer, encoder, scaler, assembler, _linear_stage(ordered, rest[-1])])
 
 
 def fit(df: DataFrame, spec: ModelSpec) -> PipelineModel:

@@ -49,6 +49,25 @@ def test_fit_satisfies_first_order_conditions(spark):
     assert abs(grad_intercept) < 1e-3
 
 
+def test_fit_with_ten_thousand_categories(spark, scratch):
+    spec = ModelSpec(("kind", "name"), ("x",), "label", "bad", "good")
+    rows = spark.range(30_000).selectExpr(
+        "string(id % 3) AS kind", "concat('n', id % 10000) AS name", "id % 7 AS x",
+        "if(id % 10000 < 2000 OR id % 11 = 0, 'bad', 'good') AS label",
+    )
+    model = logistic.fit(rows, spec)
+    logistic.save(model, spec, scratch + "/many", spark)
+    scored = logistic.positive_probability(logistic.load(scratch + "/many", spark, ("good", "bad")), rows, "p").toPandas()
+    bad = scored["label"] == "bad"
+    error = (scored["p"] - bad) * np.where(bad, len(bad) / 2 / bad.sum(), len(bad) / 2 / (~bad).sum())
+    beta = {r["feature"]: r["coefficient"] for r in logistic.coefficients(model, spec, spark).collect()}
+    assert len(beta) == 10_005
+    assert abs(error.sum()) < 1e-5
+    for column in ("kind", "name"):  # at the optimum each coefficient balances its category's errors
+        for value, total in error.groupby(scored[column]).sum().items():
+            assert abs(total + beta[f"categorical__{column}_{value}"]) < 1e-5
+
+
 def test_unseen_category_encodes_as_all_zeros(spark):
     df = _toy(spark)
     model = logistic.fit(df, SPEC)

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from redscope.llm.text import filled, slices
 
-# Fitting uses at most this many labelled documents: per label for a dictionary, in all for the curve.
+# Fitting uses at most this many labelled documents, whole: per label for a dictionary, in all for the curve.
 DICTIONARY_DOCS, CURVE_DOCS = 2000, 20_000
-# Characters that one document adds to a dictionary's sample, and the dictionary's bytes.
-EXCERPT_CHARS, DICTIONARY_BYTES = 4096, 112 << 10
-# Bytes compressed at a time.  The blocks cover the whole text.
+DICTIONARY_BYTES = 112 << 10
+# Bytes compressed at a time, when a dictionary is trained as when a text is scored.  The blocks cover the whole text.
 BLOCK_BYTES = 400
 LEVEL = 3
 FEATURES = ("difference", "worst_difference", "smallest_block", "size", "length")
@@ -38,6 +37,10 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[k : k + BLOCK_BYTES] for k in range(0, len(text), BLOCK_BYTES)] or [b""]
+
+
 def features(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
     """One row of ``FEATURES`` per text."""
     coders = []
@@ -47,7 +50,7 @@ def features(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarra
         coders.append(zstandard.ZstdCompressor(dict_data=data, level=LEVEL, write_content_size=False, write_dict_id=False).compress)
     rows = np.zeros((len(texts), len(FEATURES)))
     for i, text in enumerate(texts):
-        blocks = [text[k : k + BLOCK_BYTES] for k in range(0, len(text), BLOCK_BYTES)] or [b""]
+        blocks = _blocks(text)
         bad, good = (np.array([len(f(b)) for b in blocks]) for f in coders)
         plain = np.array([len(b) + 12 for b in blocks])  # a frame of an empty block has about 12 bytes
         best = np.minimum(bad, good)
@@ -103,12 +106,11 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     def chosen(part: DataFrame, count: int) -> DataFrame:
         return F.broadcast(part.orderBy("draw", "_id").limit(count))  # at most CURVE_DOCS short rows
 
-    place = F.pmod("draw", F.greatest(F.char_length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
     samples = []
     for label in (0, 1):
-        excerpts = texts.join(chosen(drawn.where(even & (F.col("label") == label)), DICTIONARY_DOCS), "_id")
-        found = excerpts.select("draw", F.substring("text", place, F.lit(EXCERPT_CHARS)).alias("text")).limit(DICTIONARY_DOCS).collect()
-        samples.append([r["text"].encode() for r in sorted(found) if r["text"]])
+        found = texts.join(chosen(drawn.where(even & (F.col("label") == label)), DICTIONARY_DOCS), "_id").select("draw", "text").limit(DICTIONARY_DOCS).collect()
+        whole = [r["text"].encode() for r in sorted(found)]
+        samples.append([block for text in whole if text for block in _blocks(text)])
     nothing = np.zeros(len(FEATURES))
     if not all(samples):
         share = known.agg(F.avg("label")).first()[0]

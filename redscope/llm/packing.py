@@ -159,31 +159,40 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | N
         sequences = TaskContext.get().partitionId() << 33
         encoder.cache_clear()  # this worker process may have tokenized before, and needs the memory now
 
-        def shard(names: list, buffers: list[bytes]) -> pa.RecordBatch:
+        def shard(names: list[pa.Array], parts: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal sequences
-            ids = np.frombuffer(b"".join(buffers), "<u4")
-            lengths = np.array([len(x) // 4 for x in buffers])
+            ids, lengths = np.concatenate(parts), np.concatenate(sizes)
+            parts.clear()
             bounds = np.concatenate([[0], np.cumsum(lengths)])
             cut = np.array(fill(Index(ids, bounds, rarity, mean_length), lengths, window), np.int64)
             doc, start, length, sequence, offset = cut.T
             moved = ids[ranges(bounds[doc] + start, length)]
             ends = np.concatenate([[0], np.cumsum(length)]) * 4
             binary = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(moved)]).cast(pa.binary())
-            columns = [pa.array(names, pa.int64()).take(pa.array(doc)), pa.array(start), pa.array(length), binary, pa.array(lengths[doc]), pa.array(sequences + sequence), pa.array(offset)]
+            columns = [pa.concat_arrays(names).take(pa.array(doc)), pa.array(start), pa.array(length), binary, pa.array(lengths[doc]), pa.array(sequences + sequence), pa.array(offset)]
             sequences += int(sequence[-1]) + 1
             return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        names, buffers, held = [], [], 0
+        names, parts, sizes, held = [], [], [], 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
-                if buffers and held + len(ids) > 4 * SHARD_IDS:
-                    yield shard(names, buffers)
-                    names, buffers, held = [], [], 0
-                names.append(doc_id)
-                buffers.append(ids)
-                held += len(ids)
-        if buffers:
-            yield shard(names, buffers)
+            column = batch.column("ids").cast(pa.large_binary())
+            ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset :][: batch.num_rows + 1] // 4
+            ids, start = np.frombuffer(column.buffers()[2], "<u4"), 0
+            while start < batch.num_rows:
+                # As many documents as the shard has room for, and at least one if it is empty.
+                stop = int(np.searchsorted(ends, ends[start] + SHARD_IDS - held, side="right")) - 1
+                stop = max(stop, start if held else start + 1)
+                if stop > start:
+                    names.append(batch.column("doc_id").take(pa.array(np.arange(start, stop))))
+                    parts.append(ids[ends[start] : ends[stop]].copy())  # the batch can go before the shard is full
+                    sizes.append(np.diff(ends[start : stop + 1]))
+                    held += int(ends[stop] - ends[start])
+                    start = stop
+                if start < batch.num_rows:
+                    yield shard(names, parts, sizes)
+                    names, parts, sizes, held = [], [], [], 0
+        if held:
+            yield shard(names, parts, sizes)
 
     near = texts.repartitionByRange("affinity", "row_no").sortWithinPartitions("affinity", "row_no")
     return near.select("doc_id", "ids").mapInArrow(pieces, _PIECES)

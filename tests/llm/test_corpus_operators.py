@@ -188,6 +188,21 @@ def test_shards(docs, nothing):
     assert sharding.shard(nothing, shards=3).count() == 0
 
 
+def test_shards_have_nearly_equal_bytes(spark):
+    draw = random.Random(8)
+    # Made-up texts of very different lengths, most of them from one source.
+    rows = [(i, "é" * int(10 ** draw.uniform(0, 3)) + str(i), draw.choice(["en", "de"]), draw.choice(["hot"] * 4 + ["cold"])) for i in range(1500)]
+    found = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=8).collect()
+    sizes = {i: len(text.encode()) + 1 for i, text, *_ in rows}
+    assert {r["doc_id"]: r["size"] for r in found} == sizes
+    held = Counter()
+    for r in found:
+        held[r["shard"]] += r["size"]
+    assert held.keys() == set(range(8))
+    # Each of the three levels of cuts can miss its median by half a text.
+    assert max(held.values()) - min(held.values()) <= 2 * max(sizes.values())
+
+
 def test_mixing(docs, nothing):
     mixed = mixing.mix_sources(docs, weights={"hot": 1.0, None: 3.0}, epochs=20.0).collect()
     size = Counter()

@@ -96,7 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
 
     Half of the labelled ids may serve the dictionaries, the other half the
     curve.  Without documents of both labels the score of every text is the
-    share of label 1, or 0.5 when there is none.
+    share of label 1, or 0.5 when there is none.  Fewer than some dozens of
+    documents of a label are too few to recognise others like them.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).cast("int").alias("label"))
     drawn = known.withColumn("draw", F.xxhash64(F.lit(seed), "_id"))

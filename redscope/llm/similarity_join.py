@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redscope.llm.components import components
-from redscope.llm.tables import kept, small
+from redscope.llm.tables import kept, small, spread_join
 from redscope.llm.text import MIX, filled, mixed, ranges, slices, split_words, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -184,8 +184,8 @@ def _classified(docs: DataFrame, threshold: float, recall: float, id_col: str, t
     reps = kept(reps.select("key1", "key2", "first.doc_id", F.col("first.row_no").alias("rep"), "copies", "size", "nodes"), "near-texts")
 
     members = reps.select("rep", F.explode("nodes").alias("node"))
-    shared = members.groupBy("node").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).where("least < most")
-    groups = components(members.join(shared, "node").select("rep", "least"))
+    shared = members.groupBy("node").agg(F.min("rep").alias("least"), F.max("rep").alias("most"), F.count("*").alias("n")).where("least < most").drop("most")
+    groups = components(spread_join(members, shared, "node", TRIES * reps.count()).select("rep", "least"))
     groups = reps.drop("nodes").join(groups.withColumnRenamed("id", "rep"), "rep")
     blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_BYTES, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     found = kept(groups.join(blocks, "component").withColumn("blocks", F.greatest("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))), "near-groups")

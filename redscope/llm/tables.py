@@ -10,8 +10,6 @@ from redscope.sources.tables import table_path
 
 # Lookup tables of at most this many short rows are broadcast; larger ones are joined by a shuffle.
 SMALL_ROWS = 100_000
-# A key with more than one in so many rows is frequent, so a table has fewer frequent keys than this.
-FREQUENT_SHARE = 1000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,18 +33,6 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, total: int) -> DataFrame:
-    """Join ``rows`` to the one row of ``lookup`` that has their ``key``, without gathering a frequent key's rows in one task.
-
-    ``n`` in ``lookup`` tells how many of ``total`` rows hold the key.  The
-    frequent keys are few, so they are broadcast and their rows stay where they are.
-    """
-    often = F.col("n") * FREQUENT_SHARE > total
-    frequent = F.broadcast(lookup.where(often).drop("n"))
-    others = rows.join(frequent.select(key), key, "left_anti")
-    return rows.join(frequent, key).unionByName(others.join(lookup.where(~often).drop("n"), key))
-
-
 def row_number_parts() -> Column:
     """The part of a ``monotonically_increasing_id`` that names the partition."""
     return F.shiftright("row_no", 33)

@@ -95,9 +95,7 @@ def test_only_texts_that_share_a_node_meet(spark, monkeypatch):
     assert sent[0] < 150 * 50 / 2
 
 
-@pytest.mark.parametrize("share", [tables.FREQUENT_SHARE, 10, 1])
-def test_components_with_and_without_frequent_ids(spark, monkeypatch, share):
-    monkeypatch.setattr(tables, "FREQUENT_SHARE", share)
+def test_components_of_a_chain_and_a_star(spark):
     chain, star = [(i, i + 1) for i in range(100, 130)], [(7, i) for i in range(200, 260)]
     edges = [*chain, *star, (259, 3), (5, 5), *star[:4]]
     found = components.components(spark.createDataFrame(edges, "a long, b long").repartition(4)).collect()

@@ -331,3 +331,12 @@ def test_prior_history_matches_brute_force(spark):
         last = max((t2 for _, t2 in earlier), default=None)
         expected.append((u, d, t, len(earlier), len({d2 for d2, _ in earlier}), None if last is None else t - last))
     assert got == sorted(expected)
+
+
+def test_gate_counts_shuffle_no_text(spark):
+    raw = spark.createDataFrame([("1", *["x"] * 8), ("1", *["x"] * 8), (None, *["x"] * 8), ("", *["x"] * 8)], ", ".join(f"{c} string" for c in AUTH_COLUMNS))
+    counts = quality.auth_gate_counts(raw)
+    assert counts.select("rows", "missing_time", "bad_time", "duplicate_rows").collect() == [(4, 2, 0, 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not any("source_user" in line for line in keys)

@@ -194,3 +194,11 @@ def test_text_files_are_scored_as_they_arrive(spark, small_dir, scratch):
     batch = models.score_text_log(spark, f"{scratch}/logs", f"{scratch}/m", threshold_artifact=f"{scratch}/a", gzip_text=False)
     table = models.score_auth_log(spark, small_dir, f"{scratch}/m", threshold_artifact=f"{scratch}/a")
     assert _sorted(streamed) == _sorted(batch) == _sorted(table)
+
+
+def test_the_sample_keeps_its_counts_on_disk(spark, small_dir, scratch):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    jobs.stream_negative_sample(spark, small_dir, f"{scratch}/out", k=10)
+    assert "RocksDBStateStoreProvider" in Path(scratch, "out/_checkpoints/sample/offsets/0").read_text()
+    assert spark.conf.get(name) == before

@@ -340,3 +340,10 @@ def test_gate_counts_shuffle_no_text(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert keys and not any("source_user" in line for line in keys)
+
+
+def test_prior_history_shuffles_the_events_once(spark):
+    df = spark.range(1000).selectExpr("concat('u', id % 7) AS source_user", "concat('d', id % 5) AS destination_computer", "id AS event_time", "id AS payload")
+    plan = history.prior_history(df, "source_user")._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(source_user" in line and "_day" in line and "REPARTITION_BY_COL" in line for line in plan.splitlines()) == 1
+    assert "SortMergeJoin" not in plan

@@ -347,3 +347,12 @@ def test_prior_history_shuffles_the_events_once(spark):
     plan = history.prior_history(df, "source_user")._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange hashpartitioning(source_user" in line and "_day" in line and "REPARTITION_BY_COL" in line for line in plan.splitlines()) == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_prior_history_of_entities_cut_into_days(spark):
+    rng = random.Random(4)
+    rows = [("busy" if rng.random() < 0.5 else f"u{rng.randint(0, 9)}", rng.choice(["d1", "d2", "d3", "d4", None]),
+             rng.randint(-9000, 30000)) for _ in range(300)] + [("once", "d1", -(2**63))]
+    df = spark.createDataFrame(rows, "source_user string, destination_computer string, event_time long")
+    whole, cut = (sorted(map(repr, history.prior_history(df, "source_user", bucket_seconds=3600, whole_events=n).collect())) for n in (1000, 40))
+    assert len(whole) == len(rows) and whole == cut

@@ -151,7 +151,7 @@ def history_feature_model(spark: SparkSession, data_dir: str, model_path: str |
     events = labelled_events(spark, data_dir).filter(F.col("event_time") <= bounds[2])
     rows = events.select("source_user", "source_computer", "destination_computer", "event_time", "is_redteam", *auth_feature_columns())
     for entity, column in ENTITIES.items():
-        rows = prior.prior_history(rows, column).withColumnsRenamed({c: f"{entity}_{c}" for c in HISTORY})
+        rows = prior.prior_history(rows, column, log=events).withColumnsRenamed({c: f"{entity}_{c}" for c in HISTORY})
     period = log_period(*bounds).alias("period")
     cells = sampling.materialise(
         rows.select(period, "is_redteam", *AUTH_FEATURES, *map(_step, HISTORY_FEATURES)).filter(F.col("period") != "validation")

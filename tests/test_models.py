@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -140,7 +143,12 @@ def test_train_and_score_round_trip(spark, small_dir, scratch):
     assert "source_user" not in raw.columns and "predicted_label" in raw.columns
     rows = raw.collect()
     assert all((r["predicted_label"] == "redteam") == (r["redteam_score"] >= 0.5) for r in rows)
-    assert any(name.endswith(".gz") for name in os.listdir(f"{scratch}/raw/scored"))
+    packed = [f"{scratch}/raw/scored/{name}" for name in os.listdir(f"{scratch}/raw/scored") if name.endswith(".gz")]
+    assert packed
+    # Packed at zlib's fast level, whose files are larger than those of the usual one.
+    size, fast, usual = (sum(map(len, files)) for files in zip(*[
+        (data, zlib.compress(gzip.decompress(data), 1), zlib.compress(gzip.decompress(data))) for data in (Path(p).read_bytes() for p in packed)], strict=True))
+    assert abs(size - fast) < abs(size - usual)
     tables.auth_log(spark, small_dir).write.options(**tables.TEXT_OPTIONS).csv(f"{scratch}/log", compression="gzip")
     text = model_jobs.score_text_log(spark, f"{scratch}/log", f"{scratch}/model", f"{scratch}/text", threshold=0.5)
     assert sorted(map(tuple, text.collect())) == sorted(map(tuple, rows))

@@ -30,35 +30,39 @@ TOKENIZED_BYTES = 4 << 20
 K1, B = 1.2, 0.75
 # Ids that more than this share of a shard's documents hold are scored by a matrix, the others by posting lists.
 COMMON = 1 / 8
+# Neighbours of a seed that are put in order at first; few windows need more.
+FIRST_NEIGHBOURS = 64
 
-_TOKENS = "doc_id long, row_no long, affinity long, ids binary, frequency array<int>"
+_TOKENS = "doc_id long, row_no long, affinity long, n_ids long, ids binary, frequency array<int>"
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def tokenize(docs: DataFrame, end_id: int, vocabulary: str | None, id_col: str, text_col: str) -> DataFrame:
     """Each document's ids with ``end_id`` at the end, and an affinity that documents of similar vocabulary tend to share.
 
+    The ids are uint16 if the vocabulary allows it, else uint32 (little-endian).
     Every task adds one row without ids: how many of its documents hold each id.
     """
     tokenizer = vocabulary_path(vocabulary)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "row_no", "affinity", "ids", "frequency"]
+        names = ["doc_id", "row_no", "affinity", "n_ids", "ids", "frequency"]
         frequency = np.zeros(max(encoder(tokenizer).size, end_id + 1), np.int32)
+        kind = np.dtype("<u2" if len(frequency) <= 1 << 16 else "<u4")
         order = mixed(np.arange(len(frequency), dtype=np.uint64)) >> np.uint64(1)
         for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, bounds = encoder(tokenizer).encode(filled(batch.column("text")))
-            ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
+            ids, bounds = np.insert(ids, bounds[1:], end_id).astype(kind), bounds + np.arange(len(bounds))
             affinity = np.minimum.reduceat(order[ids], bounds[:-1]).astype(np.int64)
             held = np.repeat(np.arange(batch.num_rows, dtype=np.int64) * len(frequency), np.diff(bounds)) + ids
             held.sort()
             held = held[np.concatenate([[True], held[1:] != held[:-1]])]  # each document's ids once
             frequency += np.bincount(held % len(frequency), minlength=len(frequency)).astype(np.int32)
-            binary = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
+            binary = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds * kind.itemsize), pa.py_buffer(ids)])
             counts = pa.nulls(batch.num_rows, pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_no"), pa.array(affinity), binary.cast(pa.binary()), counts], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_no"), pa.array(affinity), pa.array(np.diff(bounds)), binary.cast(pa.binary()), counts], names=names)
         if frequency.any():
-            none = [pa.nulls(1, pa.int64())] * 3
+            none = [pa.nulls(1, pa.int64())] * 4
             yield pa.RecordBatch.from_arrays([*none, pa.nulls(1, pa.binary()), pa.array([frequency], pa.list_(pa.int32()))], names=names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row_no"), F.col(text_col).alias("text"))
@@ -92,8 +96,11 @@ class Index:
         self.list_start = np.concatenate([[0], np.cumsum(np.bincount(self.term[listed], minlength=len(rarity)))])
         self.n = n
 
-    def ranked(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share an id with the seed, best first; every id of the seed counts."""
+    def ranked(self, seed: int, used: np.ndarray, most: int | None = None) -> np.ndarray:
+        """Unused documents that share an id with the seed, best first; every id of the seed counts.
+
+        Given ``most``, only that many of the best, and those as good as the last of them.
+        """
         terms = self.term[self.first[seed] : self.first[seed + 1]]
         column = self.column[terms]
         asked = np.zeros(self.matrix.shape[1], np.float32)
@@ -103,6 +110,8 @@ class Index:
         score = np.bincount(self.posted[postings], self.posted_weight[postings], self.n) + self.matrix @ asked
         score[used] = 0
         found = np.flatnonzero(score)
+        if most and most < len(found):
+            found = np.flatnonzero(score >= np.partition(score, -most)[-most])
         return found[np.argsort(-score[found], kind="stable")]
 
 
@@ -111,6 +120,11 @@ def fill(index: Index, lengths: np.ndarray, window: int) -> list[tuple[int, int,
     used = np.zeros(len(lengths), bool)
     pieces, sequence, offset = [], 0, 0
     unseen, neighbours = 0, iter(())
+
+    def ranked(seed: int) -> Iterator[int]:
+        for most in (FIRST_NEIGHBOURS, None):
+            yield from index.ranked(seed, used, most).tolist()
+
     while True:
         doc = next((d for d in neighbours if not used[d]), None)
         if doc is None:
@@ -131,7 +145,7 @@ def fill(index: Index, lengths: np.ndarray, window: int) -> list[tuple[int, int,
         if offset == window:
             sequence, offset, neighbours = sequence + 1, 0, iter(())
         elif neighbours is None:
-            neighbours = iter(index.ranked(doc, used).tolist())
+            neighbours = ranked(doc)
 
 
 def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,7 +161,7 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | N
     texts = tokens.where("frequency IS NULL")
     # One number per vocabulary entry, whatever the corpus.
     frequency = tokens.where("frequency IS NOT NULL").select(F.posexplode("frequency")).where("col > 0").groupBy("pos").agg(F.sum("col").alias("n")).collect()
-    total = texts.agg(F.count("*").alias("docs"), (F.sum(F.octet_length("ids")) / 4).alias("ids")).first()
+    total = texts.agg(F.count("*").alias("docs"), F.sum("n_ids").alias("ids")).first()
     rarity = np.zeros(max([r["pos"] for r in frequency], default=0) + 1)
     for row in frequency:
         rarity[row["pos"]] = np.log1p((total["docs"] - row["n"] + 0.5) / (row["n"] + 0.5))
@@ -166,7 +180,7 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | N
             bounds = np.concatenate([[0], np.cumsum(lengths)])
             cut = np.array(fill(Index(ids, bounds, rarity, mean_length), lengths, window), np.int64)
             doc, start, length, sequence, offset = cut.T
-            moved = ids[ranges(bounds[doc] + start, length)]
+            moved = ids[ranges(bounds[doc] + start, length)].astype("<u4")
             ends = np.concatenate([[0], np.cumsum(length)]) * 4
             binary = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(moved)]).cast(pa.binary())
             columns = [pa.concat_arrays(names).take(pa.array(doc)), pa.array(start), pa.array(length), binary, pa.array(lengths[doc]), pa.array(sequences + sequence), pa.array(offset)]
@@ -175,9 +189,12 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | N
 
         names, parts, sizes, held = [], [], [], 0
         for batch in batches:
+            if not batch.num_rows:
+                continue
             column = batch.column("ids").cast(pa.large_binary())
-            ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset :][: batch.num_rows + 1] // 4
-            ids, start = np.frombuffer(column.buffers()[2], "<u4"), 0
+            ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset :][: batch.num_rows + 1]
+            width = int(ends[1] - ends[0]) // batch.column("n_ids")[0].as_py()
+            ids, ends, start = np.frombuffer(column.buffers()[2], f"<u{width}"), ends // width, 0
             while start < batch.num_rows:
                 # As many documents as the shard has room for, and at least one if it is empty.
                 stop = int(np.searchsorted(ends, ends[start] + SHARD_IDS - held, side="right")) - 1
@@ -195,4 +212,4 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, vocabulary: str | N
             yield shard(names, parts, sizes)
 
     near = texts.repartitionByRange("affinity", "row_no").sortWithinPartitions("affinity", "row_no")
-    return near.select("doc_id", "ids").mapInArrow(pieces, _PIECES)
+    return near.select("doc_id", "n_ids", "ids").mapInArrow(pieces, _PIECES)

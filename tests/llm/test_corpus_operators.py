@@ -7,14 +7,16 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import bruteforce as plain
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from redscope.llm import chat, components, exact_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, tables, token_files
+from redscope.llm import chat, components, exact_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, similarity_join, tables, token_files, tokens
 from redscope.llm.tokens import vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int, size int, key1 string"
@@ -149,6 +151,27 @@ def test_packing(docs, nothing):
     assert packing.pack(nothing, end_id=1).count() == 0
 
 
+@pytest.mark.parametrize("end_id, width", [(1, 2), (70_000, 4)])
+def test_packing_keeps_ids_as_short_as_the_vocabulary_allows(docs, end_id, width):
+    sizes = packing.tokenize(docs, end_id, None, "doc_id", "text").where("ids IS NOT NULL").select("n_ids", F.octet_length("ids")).collect()
+    assert {size / n for n, size in sizes} == {width}
+    ends = [r["ids"][-4:] for r in packing.pack(docs, end_id).collect() if r["start"] + r["length"] == r["doc_tokens"]]
+    assert ends == [end_id.to_bytes(4, "little")] * len(PAIRS)
+
+
+def test_words_are_learnt_once_whatever_stands_around_them():
+    # Made-up words, each next to every other one: over a line end, over a blank line, and with marks.
+    words = [a + b for a in ("Ber", "lé", "Öst", "x") for b in ("in", "ça", "ing", "o", "ÿ")]
+    texts = [" ".join(["-", *(f"{a}{mark}{end}{b}{mark}" for b in words)]) for a in words for mark in ("", ".", ",") for end in ("\n", "\n\n")]
+    texts += ["a.\n\n\nb c\n", " a\n b", "\nx.\ny", "x .\n, y. .", "a..\nb", "é,\r\né"]
+    encoder = tokens.Encoder(vocabulary_path())
+    found = [encoder.encode(pa.array(part, pa.large_string())) for part in (texts[::2], texts[1::2])]
+    for (ids, bounds), part in zip(found, (texts[::2], texts[1::2]), strict=True):
+        assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [x[:-1].tolist() for x in plain.token_ids(vocabulary_path(), part, 1)]
+    # A word after a space and one after a line feed are two, and there are a few marks and odd words.
+    assert len(encoder.parts.words) + len(encoder.others.words) < 2 * len(words) + 20
+
+
 def test_neighbours_are_ranked_by_all_ids():
     draw = random.Random(3)
     # The first document's 20 rarest ids are its own; the last one shares only its other ids.
